@@ -1,0 +1,45 @@
+"""Frequent items without an exact count of every item.
+
+Each partition keeps a Misra-Gries summary of at most ``k`` counters, fed
+with exact counts of one Arrow batch at a time. Summaries are mergeable
+(Agarwal et al., "Mergeable Summaries", PODS 2012): adding counters and then
+subtracting the (k+1)-th largest keeps every estimate within ``n / (k + 1)``
+below the true count, where ``n`` is the number of items summarised. The
+partition summaries, at most ``k`` rows each, are merged by one small
+aggregation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    top = counts.nlargest(k + 1)
+    cut = top.iloc[-1]
+    kept = top.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def frequent_items(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Items of ``col`` with a lower-bound count ``est``; error at most n/(k+1).
+
+    Every item whose count exceeds ``n / (k + 1)`` is present.
+    """
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            batch = pdf[col].value_counts(dropna=True)
+            summary = _reduce(summary.add(batch, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({col: summary.index.astype(object), "est": summary.to_numpy()})
+
+    partial = df.select(col).mapInPandas(summarise, f"{col} string, est bigint")
+    # Summing partition summaries undercounts by at most the sum of their
+    # errors, which is again at most n / (k + 1).
+    return partial.groupBy(col).agg(F.sum("est").alias("est"))
