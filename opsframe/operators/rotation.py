@@ -32,18 +32,47 @@ def cut_segments(chars: np.ndarray, nbytes: np.ndarray, max_bytes: int) -> np.nd
 
 
 def assign_segments(lines: DataFrame, max_bytes: int) -> DataFrame:
-    """Add each line's segment; ``lines`` has job, run_ts, line_no and line."""
-    sizes = lines.select("job", "run_ts", "line_no",
-                         (F.length("line") + 1).alias("chars"),
-                         (F.octet_length("line") + 1).alias("nbytes"))
-
-    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("line_no", kind="stable")
-        seg = cut_segments(pdf["chars"].to_numpy(), pdf["nbytes"].to_numpy(), max_bytes)
-        return pd.DataFrame({"job": pdf["job"].to_numpy(), "run_ts": pdf["run_ts"].to_numpy(),
-                             "line_no": pdf["line_no"].to_numpy(), "segment": seg})
-
-    return sizes.groupBy("job", "run_ts").applyInPandas(per_run, _OUT_SCHEMA)
+    """Add each line's segment; ``lines`` has job, run_ts, line_no and line.
+
+    Runs are hash-partitioned and each partition is scanned once in
+    (job, run_ts, line_no) order, carrying the open segment's size across
+    Arrow batches, so no per-run Python call is made.
+    """
+    spark = lines.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    sizes = (lines.select("job", "run_ts", "line_no",
+                          (F.length("line") + 1).alias("chars"),
+                          (F.octet_length("line") + 1).alias("nbytes"))
+             .repartition(parts, "job", "run_ts")
+             .sortWithinPartitions("job", "run_ts", "line_no"))
+
+    def scan(batches):
+        last_key, current, size = None, 0, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            job = pdf["job"].to_numpy()
+            run = pdf["run_ts"].to_numpy()
+            new_run = np.ones(len(pdf), dtype=bool)
+            new_run[1:] = (job[1:] != job[:-1]) | (run[1:] != run[:-1])
+            if last_key is not None and (job[0], run[0]) == last_key:
+                new_run[0] = False
+            chars = pdf["chars"].to_numpy()
+            nbytes = pdf["nbytes"].to_numpy()
+            seg = np.empty(len(pdf), dtype=np.int32)
+            for i in range(len(pdf)):
+                if new_run[i]:
+                    current, size = 0, 0
+                elif size > 0 and size + int(chars[i]) >= max_bytes:
+                    current, size = current + 1, 0
+                seg[i] = current
+                size += int(nbytes[i])
+            last_key = (job[-1], run[-1])
+            yield pd.DataFrame({"job": job, "run_ts": run, "line_no": pdf["line_no"].to_numpy(),
+                                "segment": seg})
+
+    return sizes.mapInPandas(scan, _OUT_SCHEMA)
 
 
 def segment_summary(lines_with_segments: DataFrame) -> DataFrame:

@@ -125,9 +125,14 @@ def write_run_files(lines: DataFrame, out: str, compression: str | None = None)
 
     Rows are range-partitioned on (job_dir, run_id, line_no): a large run is
     split over several tasks whose part files, taken in name order, hold its
-    lines in order.
+    lines in order. An empty input writes nothing.
     """
-    ordered = (lines.repartitionByRange("job_dir", "run_id", "line_no")
+    # An explicit count keeps adaptive execution from merging the partitions:
+    # opening one file per run is the cost here, so writers must stay parallel.
+    spark = lines.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    ordered = (lines.repartitionByRange(parts, "job_dir", "run_id", "line_no")
                .sortWithinPartitions("job_dir", "run_id", "line_no")
                .select("job_dir", "run_id", F.col("line").alias("value")))
     writer = ordered.write.mode("append").partitionBy("job_dir", "run_id")
