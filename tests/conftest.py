@@ -9,10 +9,18 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pathlib import Path
+
 import pytest
 
 from opsframe.session import build_session
 
+# Python workers start after this point, so they can import the package and
+# the stand-in services defined in test modules.
+_HERE = Path(__file__).resolve().parent
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [str(_HERE), str(_HERE.parent), *filter(None, os.environ.get("PYTHONPATH", "").split(os.pathsep))])
+
 
 @pytest.fixture(scope="session")
 def spark():
