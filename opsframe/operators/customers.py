@@ -29,8 +29,8 @@ _BEFORE_ANY_REQUEST = -(2 ** 63)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request; repeated deliveries carry the same ``seq``."""
-    return requests.dropDuplicates(["seq"])
+    """One row per request; repeated deliveries are full copies with the same ``seq``."""
+    return requests.distinct()
 
 
 def request_errors(method: Column | None = None) -> Column:
@@ -50,8 +50,15 @@ def validate_requests(requests: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("errors") == 0))
 
 
-def valid_requests(requests: DataFrame) -> DataFrame:
-    return validate_requests(distinct_requests(requests)).where("valid").drop("errors", "valid")
+def checked_requests(requests: DataFrame) -> DataFrame:
+    """Distinct requests with ``errors`` and ``valid``."""
+    return validate_requests(distinct_requests(requests))
+
+
+def valid_requests(requests: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Distinct valid requests; ``checked`` reuses an already validated frame."""
+    checked = checked if checked is not None else checked_requests(requests)
+    return checked.where("valid").drop("errors", "valid")
 
 
 def number_in_order(df: DataFrame, order_col: str, start: Column | int,
@@ -119,16 +126,22 @@ def settle(table: DataFrame, valid: DataFrame, inserts: DataFrame) -> DataFrame:
                       final.alias("after"))
 
 
-def apply_requests(table: DataFrame, requests: DataFrame, high_water_mark: int) -> DataFrame:
-    """The table after all valid requests, one row per surviving id."""
-    valid = valid_requests(requests)
+def apply_requests(table: DataFrame, requests: DataFrame, high_water_mark: int,
+                   checked: DataFrame | None = None) -> DataFrame:
+    """The table after all valid requests, one row per surviving id.
+
+    The request frame is used in several branches; pass ``checked`` (for
+    example a checkpoint of :func:`checked_requests`) to compute it once.
+    """
+    valid = valid_requests(requests, checked)
     settled = settle(table, valid, inserted_rows(valid, high_water_mark))
     return settled.where("survives").select("id", *[F.col(f"after.{c}").alias(c) for c in FIELDS])
 
 
-def table_diff(table: DataFrame, requests: DataFrame, high_water_mark: int) -> DataFrame:
+def table_diff(table: DataFrame, requests: DataFrame, high_water_mark: int,
+               checked: DataFrame | None = None) -> DataFrame:
     """Ids inserted, updated or deleted by the requests (null equals null)."""
-    valid = valid_requests(requests)
+    valid = valid_requests(requests, checked)
     s = settle(table, valid, inserts=inserted_rows(valid, high_water_mark))
     changed = ~F.col("before").eqNullSafe(F.col("after"))
     change = (F.when(F.col("in_base") & ~F.col("survives"), "deleted")

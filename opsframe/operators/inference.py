@@ -21,11 +21,13 @@ TASK_COLUMNS = ["task", "images_per_request", "system_content", "user_content"]
 
 
 def distinct_images(images: DataFrame) -> DataFrame:
-    return images.dropDuplicates(["image_id"])
+    """One row per image; rows repeated with the same image_id are full copies."""
+    return images.distinct()
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(["response_id"])
+    """One row per response; rows repeated with the same response_id are full copies."""
+    return responses.distinct()
 
 
 def with_base64(images: DataFrame) -> DataFrame:

@@ -22,9 +22,17 @@ RUN = ["job", "run_ts"]
 RECORD_KEY = ["job", "run_ts", "line_no"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (job, run_ts, line_no); repeated deliveries are identical."""
-    return records.dropDuplicates(RECORD_KEY)
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (job, run_ts, line_no); repeated deliveries are identical.
+
+    Copies are equal in every column, so only the record key and ``columns``
+    (all columns when omitted) are kept and whole rows are made distinct:
+    every column is then a grouping key and Spark aggregates by hashing
+    instead of sorting.
+    """
+    if columns is not None:
+        records = records.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+    return records.distinct()
 
 
 def at_or_above_info(records: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def run_outcomes(records: DataFrame) -> DataFrame:
     A run with no ended call failed; an ERROR line that is not a call end
     does not decide anything.
     """
-    r = with_call_fields(distinct_records(records))
+    r = distinct_records(with_call_fields(records), ["call"])
     is_end = F.col("call").isin("success", "failure")
     last_end_ok = F.max_by(F.col("call") == "success", F.when(is_end, F.col("line_no")))
     return (r.groupBy(*RUN)
@@ -58,7 +66,8 @@ def run_outcomes(records: DataFrame) -> DataFrame:
 
 def call_timings(records: DataFrame) -> DataFrame:
     """Per (job, fn): starts, successful and failed ends, total and max seconds."""
-    r = with_call_fields(distinct_records(records)).where(F.col("fn").isNotNull())
+    calls = with_call_fields(records).where(F.col("fn").isNotNull())
+    r = distinct_records(calls, ["fn", "call", "seconds"])
     return (r.groupBy("job", "fn")
             .agg(F.count_if(F.col("call") == "start").alias("starts"),
                  F.count_if(F.col("call") == "success").alias("finished"),
@@ -69,8 +78,8 @@ def call_timings(records: DataFrame) -> DataFrame:
 
 def successful_calls(records: DataFrame) -> DataFrame:
     """Successful call ends with their function and exact reported seconds."""
-    r = with_call_fields(distinct_records(records)).where(F.col("call") == "success")
-    return r.select(*RECORD_KEY, "fn", "seconds")
+    calls = with_call_fields(records).where(F.col("call") == "success")
+    return distinct_records(calls, ["fn", "seconds"])
 
 
 def failure_rate_daily(outcomes: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def failure_rate_daily(outcomes: DataFrame) -> DataFrame:
 
 
 def run_durations(records: DataFrame) -> DataFrame:
-    r = distinct_records(records)
+    r = distinct_records(records, ["ts"])
     return (r.groupBy(*RUN)
             .agg(F.count(F.lit(1)).alias("lines"), F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts"))
@@ -100,7 +109,7 @@ def run_retention(records: DataFrame, as_of: dt.datetime, days: int = 30) -> Dat
 
 
 def late_records(records: DataFrame, late_after_s: int = 3600) -> DataFrame:
-    r = distinct_records(records)
+    r = distinct_records(records, ["ts", "shipped_at"])
     late = F.col("shipped_at") > F.col("ts") + F.expr(f"INTERVAL {late_after_s} SECONDS")
     return (r.groupBy("job", F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late")))
@@ -111,7 +120,8 @@ FAILED_API_PREFIX = "Failed API call: "
 
 def api_call_failures(records: DataFrame) -> DataFrame:
     """Failed API calls per job and the HTTP status that follows the prefix."""
-    r = distinct_records(records).where(F.col("message").startswith(FAILED_API_PREFIX))
+    failed = records.where(F.col("message").startswith(FAILED_API_PREFIX))
+    r = distinct_records(failed, ["message"])
     code = F.regexp_extract("message", r"^Failed API call: ([0-9]{3})", 1)
     return (r.groupBy("job", F.when(code != "", code.cast("int")).alias("code"))
             .agg(F.count(F.lit(1)).alias("failures")))
@@ -119,7 +129,7 @@ def api_call_failures(records: DataFrame) -> DataFrame:
 
 def line_records(records: DataFrame) -> DataFrame:
     """Distinct records at INFO or above with their folder, run id and line text."""
-    r = at_or_above_info(distinct_records(records))
+    r = distinct_records(at_or_above_info(records), ["ts", "level", "message"])
     return r.select(*RUN, "line_no", L.job_dir(F.col("job")).alias("job_dir"),
                     L.run_id(F.col("run_ts")).alias("run_id"),
                     L.line_text(F.col("ts"), F.col("level"), F.col("message")).alias("line"))

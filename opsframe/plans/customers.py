@@ -102,14 +102,15 @@ def apply_request_batch(table: SnapshotTable, requests: DataFrame,
     last_seq = meta.get("last_seq")
     if last_seq is not None:
         requests = requests.where(F.col("seq") > F.lit(last_seq))
-    requests = C.distinct_requests(requests)
+    # Validated once and checkpointed to the shared folder: the quarantine,
+    # the id numbering and the replay all read it.
+    checked = C.checked_requests(requests).checkpoint()
     if quarantine_path:
-        write_parquet(invalid_requests(requests), quarantine_path, mode="append")
+        write_parquet(checked.where(~F.col("valid")).drop("valid"), quarantine_path, mode="append")
     hwm = meta.get("high_water_mark") or 0
-    stats = requests.agg(
-        F.count_if((F.col("method") == "POST") & (F.size(C.request_errors()) == 0)).alias("posts"),
-        F.max("seq").alias("max_seq")).first()
-    new_table = C.apply_requests(table.read(), requests, hwm)
+    stats = checked.agg(F.count_if((F.col("method") == "POST") & F.col("valid")).alias("posts"),
+                        F.max("seq").alias("max_seq")).first()
+    new_table = C.apply_requests(table.read(), requests, hwm, checked)
     seqs = [x for x in (last_seq, stats["max_seq"]) if x is not None]
     new_meta = {"high_water_mark": hwm + (stats["posts"] or 0),
                 "last_seq": max(seqs) if seqs else None}
@@ -130,7 +131,8 @@ def customer_apply_requests(spark: SparkSession, root: str, out: str | None = No
 def customer_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Ids inserted, updated or deleted by applying all requests."""
     customers = _customers(spark, root)
-    return C.table_diff(customers, _requests(spark, root), C.high_water_mark(customers))
+    checked = C.checked_requests(_requests(spark, root)).checkpoint()
+    return C.table_diff(customers, None, C.high_water_mark(customers), checked)
 
 
 def customer_segment_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ def log_records_dedup(spark: SparkSession, root: str, out: str | None = None) ->
 
 def log_level_filter(spark: SparkSession, root: str) -> DataFrame:
     """Distinct records at INFO, WARNING, ERROR or CRITICAL."""
-    return O.at_or_above_info(O.distinct_records(_records(spark, root)))
+    return O.distinct_records(O.at_or_above_info(_records(spark, root)))
 
 
 def job_name_sanitize(spark: SparkSession, root: str) -> DataFrame:
@@ -201,9 +201,8 @@ def error_message_heavy_hitters(spark: SparkSession, root: str, k: int = 2000,
     With ``k`` counters each estimate is at most n/(k+1) below the true
     count, so every message above ``report_share`` plus that error is found.
     """
-    errors = (O.distinct_records(_records(spark, root))
-              .where(F.col("level").isin(*L.ERROR_LEVELS)).select("message"))
-    errors = errors.persist()
+    errors = O.distinct_records(_records(spark, root).where(F.col("level").isin(*L.ERROR_LEVELS)),
+                                ["message"]).select("message").persist()
     n = errors.count()
     hits = frequent_items(errors, "message", k)
     out = hits.where(F.col("est") >= F.lit(report_share * n)).select(

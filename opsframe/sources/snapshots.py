@@ -28,6 +28,7 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
+        self._latest: dict | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -38,14 +39,18 @@ class SnapshotTable:
             raise
 
     def latest_commit(self) -> dict | None:
+        """The newest published version; cached, since this object is the only writer."""
+        if self._latest is not None:
+            return self._latest
         log = self._log()
         if log is None:
             return None
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
         if not row:
             return None
-        return {"version": row[0]["version"], "folder": row[0]["folder"],
-                "meta": json.loads(row[0]["meta"] or "{}")}
+        self._latest = {"version": row[0]["version"], "folder": row[0]["folder"],
+                        "meta": json.loads(row[0]["meta"] or "{}")}
+        return self._latest
 
     def exists(self) -> bool:
         return self.latest_commit() is not None
@@ -76,4 +81,5 @@ class SnapshotTable:
                 json.dumps(meta or {}, sort_keys=True))]
         (self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
+        self._latest = {"version": version, "folder": folder, "meta": meta or {}}
         return version
