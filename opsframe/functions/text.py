@@ -14,6 +14,11 @@ def mask_secret(value: Column) -> Column:
         F.lit(NOT_FOUND))
 
 
+def mask_columns(df, columns: list[str]):
+    """``df`` with each of ``columns`` replaced by its mask, keeping only its length."""
+    return df.withColumns({c: mask_secret(F.col(c)) for c in columns})
+
+
 def base64_text(content: Column) -> Column:
     """Standard padded base64 of binary content on one line.
 

@@ -35,13 +35,13 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def request_errors(method: Column | None = None) -> Column:
     """Codes of every rule a request breaks, in rule order; empty when valid."""
+    from opsframe.operators.validation import rule_errors
+
     method = F.col("method") if method is None else method
-    has_body = method.isin("POST", "PUT")
-    checks = [F.when(~method.isin(*METHODS) | method.isNull(), F.lit("bad_method")),
-              F.when(method.isin("PUT", "DELETE") & F.col("id").isNull(), F.lit("missing_id"))]
-    checks += [F.when(has_body & F.col(c).isNull(), F.lit(f"missing_{c}")) for c in FIELDS]
-    checks += [F.when(F.length(c) > MAX_LENGTH[c], F.lit(f"too_long_{c}")) for c in FIELDS]
-    return F.array_compact(F.array(*checks))
+    route = [F.when(~method.isin(*METHODS) | method.isNull(), F.lit("bad_method")),
+             F.when(method.isin("PUT", "DELETE") & F.col("id").isNull(), F.lit("missing_id"))]
+    body = rule_errors(required=FIELDS, max_length=MAX_LENGTH, when=method.isin("POST", "PUT"))
+    return F.concat(F.array_compact(F.array(*route)), body)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ Options:
   ``[low, high]`` pairs, ``null`` for an open end; one partition each;
 * ``token``, or ``token_url`` with ``client_id`` and ``client_secret``;
 * ``transport`` (``"module:factory"``) and ``transport_options`` (JSON);
-* ``version`` (default ``v59.0``) and ``max_pages`` (default 100000).
+* ``version`` (default ``v59.0``) and ``max_pages`` (default 100000);
+* ``filter_pushdown`` (default false): move comparisons of the key field
+  with strings into the query (needs ``spark.sql.python.filterPushdown.enabled``).
 
 Record fields are read under exactly the schema's names; missing fields are
 null and extra fields are ignored. A page that is not a 200 reply fails the
@@ -27,7 +29,9 @@ import json
 import urllib.parse
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, GreaterThan,
+                                    GreaterThanOrEqual, InputPartition, LessThan,
+                                    LessThanOrEqual)
 
 from opsframe.operators.remote import ClientCredentials
 from opsframe.sources.http import load_transport
@@ -37,15 +41,22 @@ def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ranged_query(query: str, key: str, low: str | None, high: str | None) -> str:
+def ranged_query(query: str, key: str, low: str | None, high: str | None,
+                 extra: list[tuple[str, str]] = ()) -> str:
+    """``query`` restricted to ``low <= key < high`` and the ``(op, value)`` conditions."""
     conds = []
     if low is not None:
         conds.append(f"{key} >= {_quote(low)}")
     if high is not None:
         conds.append(f"{key} < {_quote(high)}")
+    conds += [f"{key} {op} {_quote(v)}" for op, v in extra]
     return f"{query} WHERE {' AND '.join(conds)}" if conds else query
 
 
+_PUSHABLE = {EqualTo: "=", GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<",
+             LessThanOrEqual: "<="}
+
+
 class RestQueryDataSource(DataSource):
     @classmethod
     def name(cls) -> str:
@@ -55,13 +66,18 @@ class RestQueryDataSource(DataSource):
         return self.options.get("schema", "Id string, Name string")
 
     def reader(self, schema) -> DataSourceReader:
-        return RestQueryReader(schema, dict(self.options))
+        opts = dict(self.options)
+        if opts.get("filter_pushdown", "false").lower() == "true":
+            return PushdownRestQueryReader(schema, opts)
+        return RestQueryReader(schema, opts)
 
 
 class RestQueryReader(DataSourceReader):
     def __init__(self, schema, options: dict):
         self.fields = [f.name for f in schema.fields]
         self.options = options
+        self.pushed: list[tuple[str, str]] = []
+
 
     def partitions(self) -> list[InputPartition]:
         ranges = json.loads(self.options.get("key_ranges", "[[null, null]]"))
@@ -77,7 +93,7 @@ class RestQueryReader(DataSourceReader):
             token, _ = creds.fetch(transport)
         low, high = json.loads(partition.value)
         base = opts["instance_url"].rstrip("/")
-        query = ranged_query(opts["query"], opts.get("key_field", "Id"), low, high)
+        query = ranged_query(opts["query"], opts.get("key_field", "Id"), low, high, self.pushed)
         url = (f"{base}/services/data/{opts.get('version', 'v59.0')}/query?"
                + urllib.parse.urlencode({"q": query}))
         headers = {"Authorization": f"Bearer {token}"}
@@ -96,6 +112,24 @@ class RestQueryReader(DataSourceReader):
         raise RuntimeError("query did not finish within max_pages pages")
 
 
+class PushdownRestQueryReader(RestQueryReader):
+    """Reader that also moves key comparisons into the query's WHERE clause.
+
+    Chosen with option ``filter_pushdown=true``; Spark then requires
+    ``spark.sql.python.filterPushdown.enabled``.
+    """
+
+    def pushFilters(self, filters):
+        key = self.options.get("key_field", "Id")
+        for f in filters:
+            op = _PUSHABLE.get(type(f))
+            if op and f.attribute == (key,) and isinstance(f.value, str):
+                self.pushed.append((op, f.value))
+            else:
+                yield f
+
+
+
 def _text(value):
     if value is None or isinstance(value, str):
         return value

@@ -146,3 +146,59 @@ def test_ranged_query_quotes_bounds():
     from opsframe.sources.rest import ranged_query
     assert ranged_query("SELECT Id FROM A", "Id", "a'b", None) == "SELECT Id FROM A WHERE Id >= 'a\\'b'"
     assert ranged_query("SELECT Id FROM A", "Id", None, None) == "SELECT Id FROM A"
+
+
+def test_rest_query_pushes_key_filters_into_the_query(spark):
+    from pyspark.sql import functions as F
+    from opsframe.sources import rest
+    rest.register(spark)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        df = (spark.read.format("rest_query").option("instance_url", "https://crm.example.test")
+              .option("query", "SELECT Id, Name FROM Account").option("token", "fake")
+              .option("transport", "test_remote:recording_accounts")
+              .option("filter_pushdown", "true").load()
+              .where(F.col("Id") >= "003"))
+        assert sorted(r.Id for r in df.collect()) == ["003", "004"]
+    finally:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "false")
+
+
+class RecordingAccounts:
+    """Made-up query service that applies the Id bound found in the query text."""
+
+    def send(self, method, url, headers=None, data=None):
+        import urllib.parse
+        q = urllib.parse.parse_qs(urllib.parse.urlsplit(url).query)["q"][0]
+        assert "WHERE Id >= '003'" in q
+        rows = [{"Id": f"00{i}", "Name": f"n{i}"} for i in range(5) if f"00{i}" >= "003"]
+        return Reply(200, json.dumps({"done": True, "records": rows}), None, 0)
+
+
+def recording_accounts():
+    return RecordingAccounts()
+
+
+def test_image_scan_reads_files_with_base64(spark, tmp_path):
+    import base64
+    from opsframe.sources.images import image_scan
+    data = {"a.jpg": b"\xff\xd8" + bytes(range(100)), "b.png": b"\x89PNG" * 30, "c.txt": b"x"}
+    for name, content in data.items():
+        (tmp_path / name).write_bytes(content)
+    got = {r.path.rsplit("/", 1)[1]: r for r in image_scan(spark, str(tmp_path)).collect()}
+    assert set(got) == {"a.jpg", "b.png"}
+    for name, r in got.items():
+        assert r.size_bytes == len(data[name])
+        assert r.content_b64 == base64.b64encode(data[name]).decode()
+
+
+def test_generic_validation_and_masking(spark):
+    from opsframe.functions.text import mask_columns
+    from opsframe.operators.validation import validate
+    df = spark.createDataFrame([("1", "abc", None), ("x", "abcdef", "p"), (None, "", "")],
+                               "n string, name string, secret string")
+    out = validate(df, required=["n"], types={"n": "int"}, max_length={"name": 5})
+    assert [r.errors for r in out.orderBy("name").collect()] == [
+        ["missing_n"], [], ["bad_type_n", "too_long_name"]]
+    masked = mask_columns(df, ["secret"]).orderBy("name").collect()
+    assert [r.secret for r in masked] == ["<not found>", "<not found>", "*"]
