@@ -221,3 +221,43 @@ def token_acquisitions(responses: DataFrame, accounts: DataFrame) -> DataFrame:
 
     return calls.groupBy("account_id").applyInPandas(
         per_account, "account_id bigint, calls bigint, tokens bigint, last_fetch_at timestamp_ntz")
+
+
+SITE_PATTERN = r"^captures/([^/]+)/"
+
+
+def site_summary(images: DataFrame, tasks: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per capture site: groups, images, empty images, answered and pending work.
+
+    The site is the folder after ``captures/`` in the image path. Responses
+    are combined per (group, task) before they meet the images, so every
+    join is one row to one row and a site holding a large share of the
+    captures only makes its final aggregate larger, never a join key hot.
+    """
+    imgs = distinct_images(images).select(
+        "image_id", "group_id", "task", F.length("content").alias("size"),
+        F.when(F.col("path").rlike(SITE_PATTERN),
+               F.regexp_extract("path", SITE_PATTERN, 1)).alias("site"))
+    per_site = (imgs.groupBy("site")
+                .agg(F.count_distinct("group_id").alias("groups"),
+                     F.count(F.lit(1)).alias("images"),
+                     F.count_if(F.col("size") == 0).alias("empty_images")))
+    matched = imgs.join(broadcast_if_small(tasks.select("task")), "task")
+    work = matched.select("site", "group_id", "task").distinct()
+    tried = (distinct_responses(responses).groupBy("group_id", "task")
+             .agg(F.count(F.lit(1)).alias("attempts"),
+                  F.bool_or(F.col("status") == 200).alias("answered"),
+                  F.sum(F.when(F.col("status") == 200, F.col("latency_ms"))).alias("ok_ms"),
+                  F.count(F.when(F.col("status") == 200, F.col("latency_ms"))).alias("ok_n")))
+    done = (work.join(tried, ["group_id", "task"], "left").groupBy("site")
+            .agg(F.count_if(F.coalesce(F.col("answered"), F.lit(False))).alias("answered_groups"),
+                 F.count_if(~F.coalesce(F.col("answered"), F.lit(False))).alias("pending_groups"),
+                 F.coalesce(F.sum("attempts"), F.lit(0)).alias("attempts"),
+                 (F.sum("ok_ms") / F.sum("ok_n")).alias("mean_latency_ms")))
+    out = per_site.join(done, "site", "left")
+    return out.select(
+        "site", F.col("groups").cast("bigint").alias("groups"), "images", "empty_images",
+        F.coalesce("answered_groups", F.lit(0)).cast("bigint").alias("answered_groups"),
+        F.coalesce("pending_groups", F.lit(0)).cast("bigint").alias("pending_groups"),
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("mean_latency_ms").cast("double").alias("mean_latency_ms"))

@@ -102,3 +102,8 @@ def token_acquisitions(spark: SparkSession, root: str) -> DataFrame:
 def request_retry_summary(spark: SparkSession, root: str) -> DataFrame:
     """Attempts, failures by kind and final outcome per capture group and task."""
     return I.retry_summary(_responses(spark, root))
+
+
+def site_inspection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture site: captures, images, empty images, answered and pending groups."""
+    return I.site_summary(_images(spark, root), _tasks(spark, root), _responses(spark, root))

@@ -14,6 +14,7 @@ JOBS = {
     "image_group_integrity": (), "empty_image_report": (), "latest_model_answer": (),
     "pending_inference_requests": (), "inference_latency_by_task": (),
     "token_usage_daily": (), "request_retry_summary": (), "token_acquisitions": (),
+    "site_inspection_summary": (),
 }
 
 
