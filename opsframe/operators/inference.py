@@ -17,6 +17,9 @@ from opsframe.functions.requests import ModelConfig, request_json
 from opsframe.functions.text import base64_text
 from opsframe.session import broadcast_if_small
 
+# Lifetime of an access token when the account does not state one.
+DEFAULT_TOKEN_TTL_S = 3600
+
 TASK_COLUMNS = ["task", "images_per_request", "system_content", "user_content"]
 
 
@@ -208,8 +211,10 @@ def token_acquisitions(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     the previous fetch plus the lifetime), so each account's call times are
     scanned in order; only (account, time) pairs reach the scan.
     """
+    lifetimes = broadcast_if_small(accounts.select("account_id", "token_ttl_s"))
     calls = (distinct_responses(responses).select("account_id", "sent_at")
-             .join(broadcast_if_small(accounts.select("account_id", "token_ttl_s")), "account_id"))
+             .join(lifetimes, "account_id", "left")
+             .withColumn("token_ttl_s", F.coalesce("token_ttl_s", F.lit(DEFAULT_TOKEN_TTL_S))))
 
     def per_account(pdf: pd.DataFrame) -> pd.DataFrame:
         times = np.sort(pdf["sent_at"].to_numpy().astype("datetime64[us]").astype("int64"))

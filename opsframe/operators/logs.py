@@ -127,9 +127,14 @@ def api_call_failures(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("failures")))
 
 
+def written_records(records: DataFrame) -> DataFrame:
+    """Records a log file receives: every level except DEBUG."""
+    return records.where(F.col("level") != "DEBUG")
+
+
 def line_records(records: DataFrame) -> DataFrame:
-    """Distinct records at INFO or above with their folder, run id and line text."""
-    r = distinct_records(at_or_above_info(records), ["ts", "level", "message"])
+    """Distinct written records with their folder, run id and line text."""
+    r = distinct_records(written_records(records), ["ts", "level", "message"])
     return r.select(*RUN, "line_no", L.job_dir(F.col("job")).alias("job_dir"),
                     L.run_id(F.col("run_ts")).alias("run_id"),
                     L.line_text(F.col("ts"), F.col("level"), F.col("message")).alias("line"))

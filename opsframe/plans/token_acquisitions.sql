@@ -1,6 +1,6 @@
 -- Tokens fetched per account: each fetch is the first call at or after the previous fetch plus the lifetime.
 WITH RECURSIVE calls AS (
-    SELECT r.account_id, r.sent_at, a.token_ttl_s FROM (SELECT DISTINCT ON (response_id) * FROM model_responses) r JOIN service_accounts a USING (account_id)
+    SELECT r.account_id, r.sent_at, coalesce(a.token_ttl_s, 3600) AS token_ttl_s FROM (SELECT DISTINCT ON (response_id) * FROM model_responses) r LEFT JOIN service_accounts a USING (account_id)
 ), chain AS (
     SELECT account_id, min(sent_at) AS fetch_at, 1 AS tokens FROM calls GROUP BY account_id
     UNION ALL
