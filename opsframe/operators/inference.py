@@ -188,45 +188,73 @@ def retry_summary(responses: DataFrame) -> DataFrame:
                  F.max("sent_at").alias("last_sent_at")))
 
 
-def count_token_fetches(times_us: np.ndarray, ttl_us: int) -> tuple[int, int]:
-    """Tokens fetched for calls at sorted times when each token lives ``ttl_us``.
+def token_fetch_times(times_us: np.ndarray, ttl_us: int, due_us: int | None) -> np.ndarray:
+    """Indexes of the calls that fetch a token, calls given as sorted times.
 
-    Returns (tokens, index of the last fetching call). Jumps from fetch to
-    fetch with a binary search, so the work grows with the number of tokens,
-    not of calls.
+    ``due_us`` is when the token held before these calls expires (None when
+    there is none). Each fetch is the first call at or after the previous
+    fetch plus ``ttl_us``; jumping with a binary search makes the work grow
+    with the number of tokens, not of calls.
     """
-    tokens, i, last = 0, 0, 0
-    n = len(times_us)
-    while i < n:
-        tokens += 1
-        last = i
+    fetches = []
+    i = 0 if due_us is None else int(np.searchsorted(times_us, due_us, side="left"))
+    while i < len(times_us):
+        fetches.append(i)
         i = int(np.searchsorted(times_us, times_us[i] + ttl_us, side="left"))
-    return tokens, last
+    return np.asarray(fetches, dtype=np.int64)
 
 
 def token_acquisitions(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     """Tokens each service account fetches when a token is reused until it expires.
 
     The fetch times form a chain (each fetch is the first call at or after
-    the previous fetch plus the lifetime), so each account's call times are
-    scanned in order; only (account, time) pairs reach the scan.
+    the previous fetch plus the lifetime), so each account's calls are
+    scanned in time order: accounts are hash-partitioned, sorted, and
+    streamed batch by batch with the current token's expiry carried over,
+    so no account's calls are ever held in memory at once.
     """
+    spark = responses.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
     lifetimes = broadcast_if_small(accounts.select("account_id", "token_ttl_s"))
     calls = (distinct_responses(responses).select("account_id", "sent_at")
              .join(lifetimes, "account_id", "left")
-             .withColumn("token_ttl_s", F.coalesce("token_ttl_s", F.lit(DEFAULT_TOKEN_TTL_S))))
-
-    def per_account(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf["sent_at"].to_numpy().astype("datetime64[us]").astype("int64"))
-        ttl_us = int(pdf["token_ttl_s"].iloc[0]) * 1_000_000
-        tokens, last = count_token_fetches(times, ttl_us)
-        return pd.DataFrame({"account_id": [pdf["account_id"].iloc[0]], "calls": [len(times)],
-                             "tokens": [tokens],
-                             "last_fetch_at": [pd.Timestamp(int(times[last]), unit="us")]})
-
-    return calls.groupBy("account_id").applyInPandas(
-        per_account, "account_id bigint, calls bigint, tokens bigint, last_fetch_at timestamp_ntz")
-
+             .withColumn("token_ttl_s", F.coalesce("token_ttl_s", F.lit(DEFAULT_TOKEN_TTL_S)))
+             .select("account_id", F.unix_micros(F.col("sent_at").cast("timestamp")).alias("t"),
+                     "token_ttl_s")
+             .repartition(parts, "account_id")
+             .sortWithinPartitions("account_id", "t"))
+
+    def scan(batches):
+        acct, n_calls, n_tokens, due, last = None, 0, 0, None, None
+        for pdf in batches:
+            ids = pdf["account_id"].to_numpy()
+            times = pdf["t"].to_numpy()
+            ttls = pdf["token_ttl_s"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+            ends = np.r_[starts[1:], len(ids)]
+            for a, b in zip(starts, ends):
+                if ids[a] != acct:
+                    if acct is not None:
+                        yield _token_row(acct, n_calls, n_tokens, last)
+                    acct, n_calls, n_tokens, due, last = ids[a], 0, 0, None, None
+                ttl_us = int(ttls[a]) * 1_000_000
+                idx = token_fetch_times(times[a:b], ttl_us, due)
+                n_calls += b - a
+                if len(idx):
+                    n_tokens += len(idx)
+                    last = int(times[a + idx[-1]])
+                    due = last + ttl_us
+        if acct is not None:
+            yield _token_row(acct, n_calls, n_tokens, last)
+
+    return calls.mapInPandas(
+        scan, "account_id bigint, calls bigint, tokens bigint, last_fetch_at timestamp_ntz")
+
+
+def _token_row(acct, calls: int, tokens: int, last_us: int) -> pd.DataFrame:
+    return pd.DataFrame({"account_id": [int(acct)], "calls": [int(calls)], "tokens": [int(tokens)],
+                         "last_fetch_at": [pd.Timestamp(last_us, unit="us")]})
 
 SITE_PATTERN = r"^captures/([^/]+)/"
 

@@ -46,3 +46,28 @@ def test_base64_has_no_line_breaks_around_76_characters(spark):
         data = bytes(range(256))[:n] if n <= 256 else b"x" * n
         got = spark.range(1).select(base64_text(F.lit(data)).alias("b")).first()["b"]
         assert got == base64.b64encode(data).decode()
+
+
+def test_token_fetches_carry_over_between_batches():
+    import numpy as np
+    from opsframe.operators.inference import token_fetch_times
+    hour = 3_600_000_000
+    times = np.array([0, 10, hour - 1, hour, hour + 5, 3 * hour, 3 * hour + 1], dtype=np.int64)
+    assert token_fetch_times(times, hour, None).tolist() == [0, 3, 5]
+    # Split anywhere, carrying the expiry of the current token, gives the same fetches.
+    for cut in range(1, len(times)):
+        first = token_fetch_times(times[:cut], hour, None)
+        due = int(times[first[-1]]) + hour
+        rest = token_fetch_times(times[cut:], hour, due) + cut
+        assert first.tolist() + rest.tolist() == [0, 3, 5]
+
+
+def test_token_acquisitions_across_tiny_batches(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    want = {tuple(r) for r in I.token_acquisitions(spark, root).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {tuple(r) for r in I.token_acquisitions(spark, root).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == want
