@@ -23,8 +23,14 @@ DEFAULT_TOKEN_TTL_S = 3600
 TASK_COLUMNS = ["task", "images_per_request", "system_content", "user_content"]
 
 
-def distinct_images(images: DataFrame) -> DataFrame:
-    """One row per image; rows repeated with the same image_id are full copies."""
+def distinct_images(images: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per image; rows repeated with the same image_id are full copies.
+
+    Only ``image_id`` and ``columns`` (all when omitted) are kept, so the
+    shuffle carries no column the caller does not use.
+    """
+    if columns is not None:
+        images = images.select("image_id", *[c for c in columns if c != "image_id"])
     return images.distinct()
 
 
@@ -33,23 +39,31 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.distinct()
 
 
+IMAGE_COLUMNS = ["image_id", "group_id", "pos", "task", "content"]
+
+
 def with_base64(images: DataFrame) -> DataFrame:
     return (images.withColumn("size_bytes", F.length("content").cast("bigint"))
             .withColumn("content_b64", base64_text(F.col("content"))))
 
 
-def assign_prompts(images: DataFrame, tasks: DataFrame) -> DataFrame:
+def assign_prompts(images: DataFrame, tasks: DataFrame,
+                   columns: list[str] | None = None) -> DataFrame:
     """Images joined to the prompts of their task; unmatched images drop out.
 
-    The task table is broadcast only after its size has been checked.
+    The task table is broadcast only after its size has been checked, and
+    the join runs before repeated rows are removed, so unmatched images never
+    reach the shuffle.
     """
-    return distinct_images(images).join(
+    cols = columns or IMAGE_COLUMNS
+    joined = images.select(*[c for c in cols if c != "task"], "task").join(
         broadcast_if_small(tasks.select(*TASK_COLUMNS)), "task")
+    return joined.distinct()
 
 
 def unmatched_images(images: DataFrame, tasks: DataFrame) -> DataFrame:
     """Images whose task is null ('no_task') or names no task ('unknown_task')."""
-    left = distinct_images(images).join(
+    left = distinct_images(images, ["group_id", "task"]).join(
         broadcast_if_small(tasks.select("task")), "task", "left_anti")
     reason = F.when(F.col("task").isNull(), "no_task").otherwise("unknown_task")
     return left.select("image_id", "group_id", "task", reason.alias("reason"))
@@ -86,7 +100,7 @@ def multi_image_requests(images: DataFrame, tasks: DataFrame,
 
 def group_integrity(images: DataFrame, tasks: DataFrame) -> DataFrame:
     """Capture groups that are not a complete, ordered set of their task's size."""
-    imgs = distinct_images(images).join(
+    imgs = distinct_images(images, ["group_id", "pos", "task"]).join(
         broadcast_if_small(tasks.select("task", "images_per_request")), "task", "left")
     g = (imgs.groupBy("group_id")
          .agg(F.count(F.lit(1)).alias("images"),
@@ -109,8 +123,8 @@ def group_integrity(images: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def empty_images(images: DataFrame) -> DataFrame:
-    return (distinct_images(images).where(F.length("content") == 0)
-            .select("image_id", "group_id", "path"))
+    empty = images.where(F.length("content") == 0)
+    return distinct_images(empty, ["group_id", "path"])
 
 
 def parsed_successes(responses: DataFrame) -> DataFrame:
@@ -143,7 +157,8 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 
 def pending_requests(images: DataFrame, tasks: DataFrame, responses: DataFrame) -> DataFrame:
     """(group, task) pairs of matched images still lacking a status-200 response."""
-    candidates = assign_prompts(images, tasks).select("group_id", "task").distinct()
+    candidates = assign_prompts(images, tasks, ["group_id", "task"]).select(
+        "group_id", "task").distinct()
     tried = (distinct_responses(responses).groupBy("group_id", "task")
              .agg(F.count(F.lit(1)).alias("attempts"),
                   F.bool_or(F.col("status") == 200).alias("answered")))
@@ -267,7 +282,7 @@ def site_summary(images: DataFrame, tasks: DataFrame, responses: DataFrame) -> D
     join is one row to one row and a site holding a large share of the
     captures only makes its final aggregate larger, never a join key hot.
     """
-    imgs = distinct_images(images).select(
+    imgs = distinct_images(images, ["group_id", "task", "path", "content"]).select(
         "image_id", "group_id", "task", F.length("content").alias("size"),
         F.when(F.col("path").rlike(SITE_PATTERN),
                F.regexp_extract("path", SITE_PATTERN, 1)).alias("site"))

@@ -25,13 +25,15 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 
 def image_scan_base64(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct image with its size and one-line base64 text."""
-    imgs = I.with_base64(I.distinct_images(_images(spark, root)))
+    imgs = I.with_base64(I.distinct_images(_images(spark, root),
+                                           ["group_id", "pos", "path", "content"]))
     return imgs.select("image_id", "group_id", "pos", "path", "size_bytes", "content_b64")
 
 
 def prompt_assign(spark: SparkSession, root: str) -> DataFrame:
     """Each matched image with the prompts of its inspection task."""
-    a = I.assign_prompts(_images(spark, root), _tasks(spark, root))
+    a = I.assign_prompts(_images(spark, root), _tasks(spark, root),
+                         ["image_id", "group_id", "pos", "task"])
     return a.select("image_id", "group_id", "pos", "task", "images_per_request",
                     "system_content", "user_content")
 
