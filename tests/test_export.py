@@ -51,3 +51,17 @@ def test_jdbc_scan_reads_key_ranges_from_derby(spark, data_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, src.collect()))
     with pytest.raises(ValueError):
         jdbc_table_scan(spark, url, "EMP; DROP TABLE EMP")
+
+
+def test_exported_tables_read_back_equal(spark, data_dir, out_dir):
+    from opsframe.sources.files import read_csv
+    root = f"{data_dir}/odd"
+    status = {r.table_name: r for r in E.export_tables_csv(spark, root, out=out_dir).collect()}
+    for name in ("employees", "customers", "service_accounts"):
+        src = spark.read.parquet(f"{root}/{name}.parquet")
+        back = read_csv(spark, f"{out_dir}/{name}", src.schema)
+        assert status[name].row_count == src.count() == back.count()
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.collect()),
+                                                                       key=repr)
+    assert status["missing_table"].status == "failed"
+    assert not os.path.exists(f"{out_dir}/missing_table")
