@@ -179,3 +179,23 @@ def lookup(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def high_water_mark(table: DataFrame) -> int:
     return table.agg(F.max("id")).first()[0] or 0
+
+
+def country_variants(table: DataFrame) -> DataFrame:
+    """Spellings under which each country is stored, across both country columns.
+
+    Countries compare after trimming blanks and tabs and ignoring case; each
+    key lists its distinct stored spellings (sorted, binary order) with the
+    number of values. Only keys stored in more than one way are reported.
+    """
+    values = (table.select(F.col("country_of_birth").alias("value"))
+              .unionByName(table.select(F.col("country_of_residence").alias("value")))
+              .where(F.col("value").isNotNull()))
+    keyed = values.withColumn("country_key",
+                              F.upper(F.regexp_replace("value", r"^[ \t]+|[ \t]+$", "")))
+    per_spelling = keyed.groupBy("country_key", "value").agg(F.count(F.lit(1)).alias("n"))
+    out = (per_spelling.groupBy("country_key")
+           .agg(F.array_sort(F.collect_list("value")).alias("spellings"),
+                F.sum("n").alias("values")))
+    return out.where(F.size("spellings") > 1).select(
+        "country_key", "spellings", F.col("values").cast("bigint").alias("values"))

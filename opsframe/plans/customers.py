@@ -166,3 +166,8 @@ def customer_names_distinct_approx(spark: SparkSession, root: str,
     """Approximate distinct names per country of residence (HyperLogLog++)."""
     return (_customers(spark, root).groupBy("country_of_residence")
             .agg(F.approx_count_distinct("name", rsd).cast("double").alias("names_estimate")))
+
+
+def customer_country_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Countries stored under more than one spelling (case, blanks, tabs)."""
+    return C.country_variants(_customers(spark, root))

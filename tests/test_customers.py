@@ -11,7 +11,7 @@ JOBS = [
     "customer_request_quarantine", "customer_insert_rows", "customer_update_rows",
     "customer_delete_rows", "customer_lookup", "customer_apply_requests",
     "customer_snapshot_diff", "customer_segment_counts", "late_request_counts",
-    "hot_customer_ids_topk",
+    "hot_customer_ids_topk", "customer_country_variants",
 ]
 
 
