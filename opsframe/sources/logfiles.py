@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 PATH_PATTERN = r"^logs/([^/]+)/\1_([0-9]{8}_[0-9]{6})\.log(\.1\.gz|\.gz)?\z"
+# Layout written by write_run_files: .../job_dir=<dir>/run_id=<stamp>/part-*.txt[.gz]
+PARTITIONED_PATTERN = r"(?:^|/)job_dir=([^/]+)/run_id=([0-9]{8}_[0-9]{6})/part-[^/]*?(\.gz)?\z"
 RECORD_START = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \| [A-Z]+ \| "
 RECORD_PATTERN = (r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) \| "
                   r"([A-Z]+) \| (.*)\z")
@@ -28,16 +30,23 @@ RECORD_PATTERN = (r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})
 KIND_ORDER = {"rotated": 0, "current": 1, "archived": 1, "other": 2}
 
 
-def path_fields(path_col: str = "path") -> list:
-    """``job_dir``, ``run_ts`` and ``kind`` read from a log file path."""
+def path_fields(path_col: str = "path", layout: str = "loggers") -> list:
+    """``job_dir``, ``run_ts`` and ``kind`` read from a log file path.
+
+    ``layout`` is ``"loggers"`` for ``logs/<dir>/<dir>_<stamp>.log[.1.gz|.gz]``
+    or ``"partitioned"`` for the folders written by :func:`write_run_files`,
+    where a run's part files are all of kind 'current' (or 'archived' when
+    gzipped).
+    """
     p = F.col(path_col)
-    matches = p.rlike(PATH_PATTERN)
-    suffix = F.regexp_extract(p, PATH_PATTERN, 3)
+    pattern = PATH_PATTERN if layout == "loggers" else PARTITIONED_PATTERN
+    matches = p.rlike(pattern)
+    suffix = F.regexp_extract(p, pattern, 3)
     kind = (F.when(~matches, "other").when(suffix == "", "current")
             .when(suffix == ".1.gz", "rotated").otherwise("archived"))
-    stamp = F.regexp_extract(p, PATH_PATTERN, 2)
+    stamp = F.regexp_extract(p, pattern, 2)
     run_ts = F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz")
-    return [F.when(matches, F.regexp_extract(p, PATH_PATTERN, 1)).alias("job_dir"),
+    return [F.when(matches, F.regexp_extract(p, pattern, 1)).alias("job_dir"),
             F.when(matches, run_ts).alias("run_ts"), kind.alias("kind")]
 
 
@@ -71,15 +80,16 @@ def file_text(files: DataFrame) -> DataFrame:
     return both.withColumn("text", F.make_valid_utf8(F.col("raw").cast("string"))).drop("raw")
 
 
-def scan_log_files(files: DataFrame) -> DataFrame:
+def scan_log_files(files: DataFrame, layout: str = "loggers") -> DataFrame:
     """Records of log files ``(path, content)``, multi-line messages kept whole.
 
     ``line_no`` counts the records of each run from 1, the rotated first
-    segment before the rest. Files are the unit of work: each file's records
+    segment before the rest and part files in name order. Files are the unit of work: each file's records
     are split out in the task that reads it, and only one count per file is
     shuffled to number the lines of runs spread over several files.
     """
-    t = file_text(files.select("path", "content")).select("path", *path_fields(), "text")
+    t = file_text(files.select("path", "content")).select("path", *path_fields(layout=layout),
+                                                          "text")
     body = F.regexp_replace("text", r"\n\z", "")
     pieces = F.when(body == "", F.array().cast("array<string>")).otherwise(
         F.split(body, rf"\n(?={RECORD_START})"))
