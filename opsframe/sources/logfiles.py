@@ -84,9 +84,10 @@ def scan_log_files(files: DataFrame, layout: str = "loggers") -> DataFrame:
     """Records of log files ``(path, content)``, multi-line messages kept whole.
 
     ``line_no`` counts the records of each run from 1, the rotated first
-    segment before the rest and part files in name order. Files are the unit of work: each file's records
-    are split out in the task that reads it, and only one count per file is
-    shuffled to number the lines of runs spread over several files.
+    segment before the rest and part files in name order. Files are the unit
+    of work: each file is split into records once, and the files of a run are
+    brought together only to add the record counts of the files before them;
+    the logger layout has at most two files per run.
     """
     t = file_text(files.select("path", "content")).select("path", *path_fields(layout=layout),
                                                           "text")
