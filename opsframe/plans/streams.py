@@ -4,6 +4,11 @@ Each job reads its table's files as a stream, runs every available batch
 (``availableNow``), and returns the table its sink published. Progress is
 checkpointed under the output folder, so running the job again with the same
 folder resumes after the last committed batch.
+
+Without ``max_run_age`` no record is ever dropped for lateness, and the
+deduplication state keeps every record key seen; on large logs configure the
+RocksDB state store provider, or give ``max_run_age`` (longer than any run
+keeps logging) to let state of finished runs expire.
 """
 
 from __future__ import annotations
@@ -27,11 +32,13 @@ def run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "upd
 
 
 def _log_stream_job(spark: SparkSession, root: str, out: str | None, name: str, build,
-                    keys: list[str], max_files_per_trigger: int | None) -> DataFrame:
+                    keys: list[str], max_files_per_trigger: int | None,
+                    max_run_age: str | None) -> DataFrame:
     out = out or job_output_dir(spark, name)
     records = stream_table(spark, root, "log_records", max_files_per_trigger)
     table = SnapshotTable(spark, f"{out}/table")
-    run_to_end(build(records), upsert_sink(table, keys), f"{out}/checkpoint")
+    run_to_end(build(records, max_run_age=max_run_age), upsert_sink(table, keys),
+               f"{out}/checkpoint")
     if not table.exists():
         empty = build(read_table(spark, root, "log_records").limit(0))
         table.commit(empty, meta={})
@@ -39,24 +46,27 @@ def _log_stream_job(spark: SparkSession, root: str, out: str | None, name: str,
 
 
 def stream_run_outcomes(spark: SparkSession, root: str, out: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        max_run_age: str | None = None) -> DataFrame:
     """Every run's outcome, kept current while log records stream in."""
     return _log_stream_job(spark, root, out, "stream_run_outcomes", S.run_outcomes,
-                           ["job", "run_ts"], max_files_per_trigger)
+                           ["job", "run_ts"], max_files_per_trigger, max_run_age)
 
 
 def stream_call_timings(spark: SparkSession, root: str, out: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        max_run_age: str | None = None) -> DataFrame:
     """Call counts and reported seconds per job and function, from the log stream."""
     return _log_stream_job(spark, root, out, "stream_call_timings", S.call_timings,
-                           ["job", "fn"], max_files_per_trigger)
+                           ["job", "fn"], max_files_per_trigger, max_run_age)
 
 
 def stream_error_counts(spark: SparkSession, root: str, out: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        max_run_age: str | None = None) -> DataFrame:
     """Error records per job in ten-minute windows of event time, from the log stream."""
     return _log_stream_job(spark, root, out, "stream_error_counts", S.error_counts,
-                           ["job", "window_start"], max_files_per_trigger)
+                           ["job", "window_start"], max_files_per_trigger, max_run_age)
 
 
 def customer_request_stream(spark: SparkSession, root: str, out: str | None = None,

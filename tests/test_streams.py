@@ -62,3 +62,13 @@ def test_customer_stream_resumes_without_losing_or_repeating(spark, data_dir, tm
     _split_table(src, "customer_requests", "seq", 4, root, 4)
     result = S.customer_request_stream(spark, root, out=out, max_files_per_trigger=1)
     assert_matches(result, src, reference_sql("customer_apply_requests"))
+
+
+def test_watermarked_stream_equals_batch_when_runs_fit_the_age(spark, data_dir, tmp_path):
+    src = f"{data_dir}/sf0.01"
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(root)
+    _split_table(src, "log_records", "shipped_at", 3, root, 3)
+    result = S.stream_run_outcomes(spark, root, out=out, max_files_per_trigger=1,
+                                   max_run_age="400 days")
+    assert_matches(result, src, reference_sql("stream_run_outcomes"))
