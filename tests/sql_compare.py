@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running a reference statement."""
+"""Compare a Spark result with DuckDB running the statement of what a job returns."""
 
 from __future__ import annotations
 

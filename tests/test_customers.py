@@ -1,10 +1,10 @@
 from __future__ import annotations
 
 import pytest
-from oracle_compare import assert_matches
+from sql_compare import assert_matches
 
 from opsframe.plans import customers as C
-from opsframe.plans import reference_sql
+from opsframe.plans import expected_sql
 
 JOBS = [
     "customer_list", "customer_table_create", "customer_request_validate",
@@ -17,6 +17,6 @@ JOBS = [
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, dataset):
+def test_matches_expected_sql(spark, data_dir, name, dataset):
     root = f"{data_dir}/{dataset}"
-    assert_matches(getattr(C, name)(spark, root), root, reference_sql(name))
+    assert_matches(getattr(C, name)(spark, root), root, expected_sql(name))

@@ -3,18 +3,18 @@ from __future__ import annotations
 import os
 
 import pytest
-from oracle_compare import assert_matches
+from sql_compare import assert_matches
 
 from opsframe.plans import export as E
-from opsframe.plans import reference_sql
+from opsframe.plans import expected_sql
 
 
 @pytest.mark.parametrize("name", ["export_tables_csv", "employees_csv_roundtrip",
                                   "service_credentials_masked"])
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, dataset):
+def test_matches_expected_sql(spark, data_dir, name, dataset):
     root = f"{data_dir}/{dataset}"
-    assert_matches(getattr(E, name)(spark, root), root, reference_sql(name))
+    assert_matches(getattr(E, name)(spark, root), root, expected_sql(name))
 
 
 def test_csv_keeps_nulls_blanks_quotes_and_breaks(spark, out_dir):

@@ -3,10 +3,10 @@ from __future__ import annotations
 import json
 
 import pytest
-from oracle_compare import assert_matches
+from sql_compare import assert_matches
 
 from opsframe.plans import inference as I
-from opsframe.plans import reference_sql
+from opsframe.plans import expected_sql
 
 JOBS = {
     "image_scan_base64": (), "prompt_assign": (), "image_task_unmatched": (),
@@ -20,9 +20,9 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, dataset):
+def test_matches_expected_sql(spark, data_dir, name, dataset):
     root = f"{data_dir}/{dataset}"
-    assert_matches(getattr(I, name)(spark, root), root, reference_sql(name), JOBS[name])
+    assert_matches(getattr(I, name)(spark, root), root, expected_sql(name), JOBS[name])
 
 
 def test_request_shape(spark, tiny):

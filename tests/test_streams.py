@@ -6,17 +6,17 @@ import os
 
 import pandas as pd
 import pytest
-from oracle_compare import assert_matches
+from sql_compare import assert_matches
 
-from opsframe.plans import reference_sql
+from opsframe.plans import expected_sql
 from opsframe.plans import streams as S
 
 
 @pytest.mark.parametrize("name", ["stream_run_outcomes", "stream_call_timings",
                                   "stream_error_counts", "customer_request_stream"])
-def test_single_batch_matches_reference_sql(spark, data_dir, name, out_dir):
+def test_single_batch_matches_expected_sql(spark, data_dir, name, out_dir):
     root = f"{data_dir}/odd"
-    assert_matches(getattr(S, name)(spark, root, out=out_dir), root, reference_sql(name))
+    assert_matches(getattr(S, name)(spark, root, out=out_dir), root, expected_sql(name))
 
 
 def _split_table(src_root, name, order_by, parts, dest_root, upto):
@@ -49,7 +49,7 @@ def test_log_streams_resume_after_stop(spark, data_dir, tmp_path, name):
     _split_table(src, "log_records", "shipped_at", 5, root, 5)
     job(spark, root, out=out, max_files_per_trigger=1)
     result = job(spark, root, out=out, max_files_per_trigger=1)  # nothing new: unchanged
-    assert_matches(result, src, reference_sql(name))
+    assert_matches(result, src, expected_sql(name))
 
 
 def test_customer_stream_resumes_without_losing_or_repeating(spark, data_dir, tmp_path):
@@ -61,7 +61,7 @@ def test_customer_stream_resumes_without_losing_or_repeating(spark, data_dir, tm
     S.customer_request_stream(spark, root, out=out, max_files_per_trigger=1)
     _split_table(src, "customer_requests", "seq", 4, root, 4)
     result = S.customer_request_stream(spark, root, out=out, max_files_per_trigger=1)
-    assert_matches(result, src, reference_sql("customer_apply_requests"))
+    assert_matches(result, src, expected_sql("customer_apply_requests"))
 
 
 def test_watermarked_stream_equals_batch_when_runs_fit_the_age(spark, data_dir, tmp_path):
@@ -71,4 +71,4 @@ def test_watermarked_stream_equals_batch_when_runs_fit_the_age(spark, data_dir,
     _split_table(src, "log_records", "shipped_at", 3, root, 3)
     result = S.stream_run_outcomes(spark, root, out=out, max_files_per_trigger=1,
                                    max_run_age="400 days")
-    assert_matches(result, src, reference_sql("stream_run_outcomes"))
+    assert_matches(result, src, expected_sql("stream_run_outcomes"))
