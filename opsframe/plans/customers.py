@@ -95,12 +95,20 @@ def apply_request_batch(table: SnapshotTable, requests: DataFrame,
     """Apply one batch of requests to the stored table and publish the result.
 
     Requests at or below the table's last applied ``seq`` were applied before
-    and are skipped, so replaying a batch changes nothing. Invalid requests are
-    written to ``quarantine_path``. Returns the committed version.
+    (or arrived too late to be applied in order) and are skipped, so replaying
+    a batch changes nothing; they are kept in ``<quarantine_path>_skipped``.
+    Invalid requests are written to ``quarantine_path``. Returns the committed
+    version.
     """
     meta = table.meta()
     last_seq = meta.get("last_seq")
     if last_seq is not None:
+        if quarantine_path:
+            # Repeats of applied requests, or requests arriving after later
+            # ones were applied: kept for inspection, never applied.
+            skipped = (requests.where(F.col("seq") <= F.lit(last_seq))
+                       .withColumn("errors", F.array(F.lit("seq_already_applied"))))
+            write_parquet(skipped, f"{quarantine_path}_skipped", mode="append")
         requests = requests.where(F.col("seq") > F.lit(last_seq))
     # Validated once and checkpointed to the shared folder: the quarantine,
     # the id numbering and the replay all read it.

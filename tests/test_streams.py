@@ -72,3 +72,21 @@ def test_watermarked_stream_equals_batch_when_runs_fit_the_age(spark, data_dir,
     result = S.stream_run_outcomes(spark, root, out=out, max_files_per_trigger=1,
                                    max_run_age="400 days")
     assert_matches(result, src, expected_sql("stream_run_outcomes"))
+
+
+def test_requests_at_or_below_the_applied_seq_are_kept_aside(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from opsframe.plans.customers import apply_request_batch, create_table
+    from opsframe.sources.snapshots import SnapshotTable
+    src = f"{data_dir}/sf0.001"
+    requests = spark.read.parquet(f"{src}/customer_requests.parquet")
+    table = SnapshotTable(spark, str(tmp_path / "t"))
+    create_table(table, spark.read.parquet(f"{src}/customers.parquet"))
+    q = str(tmp_path / "q")
+    apply_request_batch(table, requests.where(F.col("seq") <= 100), q, batch_id=0)
+    before = sorted(map(tuple, table.read().collect()))
+    apply_request_batch(table, requests.where(F.col("seq") <= 100), q, batch_id=1)
+    assert sorted(map(tuple, table.read().collect())) == before
+    skipped = spark.read.parquet(f"{q}_skipped")
+    assert skipped.select("seq").distinct().count() == requests.where("seq <= 100").select(
+        "seq").distinct().count()
