@@ -66,3 +66,32 @@ def test_exported_tables_read_back_equal(spark, data_dir, out_dir):
                                                                        key=repr)
     assert status["missing_table"].status == "failed"
     assert not os.path.exists(f"{out_dir}/missing_table")
+
+
+def test_database_tables_export_with_statuses(spark, data_dir, out_dir):
+    """Database tables go through the JDBC scan into CSV; empty and missing ones are reported."""
+    from opsframe.sources.export import export_tables
+    from opsframe.sources.files import read_csv
+    from opsframe.sources.jdbc import jdbc_table_scan
+    url = "jdbc:derby:memory:opsframe_export;create=true"
+    root = f"{data_dir}/sf0.001"
+    orders = spark.read.parquet(f"{root}/orders.parquet")
+    customers = spark.read.parquet(f"{root}/customer.parquet")
+    orders.write.mode("overwrite").jdbc(url, "ORDERS_T")
+    customers.write.mode("overwrite").jdbc(url, "CUSTOMER_T")
+    spark.read.parquet(f"{root}/nation.parquet").limit(0).write.mode("overwrite").jdbc(
+        url, "NATION_T")
+    split = {"ORDERS_T": "o_orderkey"}
+
+    def read(name):
+        return jdbc_table_scan(spark, url, name, split_column=split.get(name), num_partitions=4)
+
+    names = ["ORDERS_T", "CUSTOMER_T", "NATION_T", "NO_SUCH_TABLE"]
+    status = {r.table_name: (r.status, r.row_count)
+              for r in export_tables(spark, read, names, out_dir).collect()}
+    assert status == {"ORDERS_T": ("written", orders.count()),
+                      "CUSTOMER_T": ("written", customers.count()),
+                      "NATION_T": ("skipped_empty", 0), "NO_SUCH_TABLE": ("failed", None)}
+    back = read_csv(spark, f"{out_dir}/ORDERS_T", orders.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, orders.collect()))
+    assert not os.path.exists(f"{out_dir}/NATION_T")
