@@ -14,7 +14,6 @@ partially before the shuffle, so ids hit by many requests do not skew it.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

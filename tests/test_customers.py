@@ -20,3 +20,16 @@ JOBS = [
 def test_matches_expected_sql(spark, data_dir, name, dataset):
     root = f"{data_dir}/{dataset}"
     assert_matches(getattr(C, name)(spark, root), root, expected_sql(name))
+
+
+def test_table_create_leaves_an_existing_table_untouched(spark, data_dir, out_dir):
+    from pyspark.sql import functions as F
+    from opsframe.sources.snapshots import SnapshotTable
+    root = f"{data_dir}/sf0.001"
+    first = sorted(map(tuple, C.customer_table_create(spark, root, out=out_dir).collect()))
+    table = SnapshotTable(spark, out_dir)
+    version = table.latest_commit()["version"]
+    assert table.meta()["high_water_mark"] == spark.read.parquet(
+        f"{root}/customers.parquet").agg(F.max("id")).first()[0]
+    again = sorted(map(tuple, C.customer_table_create(spark, root, out=out_dir).collect()))
+    assert again == first and SnapshotTable(spark, out_dir).latest_commit()["version"] == version

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 
 from opsframe.operators.remote import (ClientCredentials, ModelEndpoint, TokenCache, call_model,
                                        http_fetch)
