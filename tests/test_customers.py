@@ -33,3 +33,17 @@ def test_table_create_leaves_an_existing_table_untouched(spark, data_dir, out_di
         f"{root}/customers.parquet").agg(F.max("id")).first()[0]
     again = sorted(map(tuple, C.customer_table_create(spark, root, out=out_dir).collect()))
     assert again == first and SnapshotTable(spark, out_dir).latest_commit()["version"] == version
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_distinct_names_estimate_within_five_percent(spark, data_dir, dataset):
+    import pandas as pd
+    root = f"{data_dir}/{dataset}"
+    c = pd.read_parquet(f"{root}/customers.parquet")
+    exact = c.groupby("country_of_residence", dropna=False).name.nunique()
+    got = {r.country_of_residence: r.names_estimate
+           for r in C.customer_names_distinct_approx(spark, root).collect()}
+    assert len(got) == len(exact)
+    for country, n in exact.items():
+        key = None if pd.isna(country) else country
+        assert abs(got[key] - n) <= 0.05 * n

@@ -71,3 +71,18 @@ def test_token_acquisitions_across_tiny_batches(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_latency_quantiles_within_one_percent_of_rank(spark, data_dir, dataset):
+    import numpy as np
+    import pandas as pd
+    root = f"{data_dir}/{dataset}"
+    r = pd.read_parquet(f"{root}/model_responses.parquet").drop_duplicates("response_id")
+    ok = r[(r.status == 200) & r.latency_ms.notna()]
+    for row in I.inference_latency_quantiles_approx(spark, root).collect():
+        v = np.sort(ok[ok.task == row.task].latency_ms.to_numpy())
+        assert row.n == len(v)
+        for q, got in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            ranks = np.nonzero(v == got)[0] + 1
+            assert any(abs(k - q * len(v)) <= 0.01 * len(v) + 1 for k in ranks)
