@@ -7,6 +7,11 @@ one row to the log; readers only see folders named in the log, so a job that
 dies half-way leaves the published table untouched. Each commit records small
 metadata such as an id high-water mark or the last streaming batch applied.
 One writer per table is assumed.
+
+A long-running writer (a stream committing every micro-batch) would leave one
+folder per batch behind. A table object therefore removes superseded
+snapshot folders that it wrote itself during its lifetime, keeping the newest
+``keep_versions``; folders written by earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -24,11 +29,13 @@ _LOG_SCHEMA = "version bigint, folder string, committed_at string, meta string"
 class SnapshotTable:
     """A keyed table stored as versioned Parquet snapshots under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
+        self.keep_versions = max(1, keep_versions)
         self._latest: dict | None = None
+        self._written: list[str] = []
 
     def _log(self) -> DataFrame | None:
         try:
@@ -82,4 +89,15 @@ class SnapshotTable:
         (self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
         self._latest = {"version": version, "folder": folder, "meta": meta or {}}
+        self._written.append(folder)
+        self._drop_superseded()
         return version
+
+    def _drop_superseded(self) -> None:
+        """Remove folders this object wrote that are older than the kept versions."""
+        while len(self._written) > self.keep_versions:
+            folder = self._written.pop(0)
+            jvm = self.spark.sparkContext._jvm
+            target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            target.getFileSystem(conf).delete(target, True)

@@ -90,3 +90,19 @@ def test_requests_at_or_below_the_applied_seq_are_kept_aside(spark, data_dir, tm
     skipped = spark.read.parquet(f"{q}_skipped")
     assert skipped.select("seq").distinct().count() == requests.where("seq <= 100").select(
         "seq").distinct().count()
+
+
+def test_snapshot_table_removes_only_its_own_superseded_folders(spark, tmp_path):
+    from opsframe.sources.snapshots import SnapshotTable
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    first = SnapshotTable(spark, path)
+    first.commit(df)
+    older = first.latest_commit()["folder"]
+    table = SnapshotTable(spark, path, keep_versions=2)
+    for _ in range(4):
+        table.commit(df)
+    folders = sorted(p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("v"))
+    assert older in folders  # written by another run: kept
+    assert len(folders) == 3 and table.latest_commit()["version"] == 5
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a")]
