@@ -95,3 +95,25 @@ def test_database_tables_export_with_statuses(spark, data_dir, out_dir):
     back = read_csv(spark, f"{out_dir}/ORDERS_T", orders.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, orders.collect()))
     assert not os.path.exists(f"{out_dir}/NATION_T")
+
+
+def test_keyed_table_in_a_database(spark):
+    from opsframe.sources.jdbc import jdbc_append, jdbc_create_if_absent, jdbc_table_scan
+    url = "jdbc:derby:memory:opsframe_keyed;create=true"
+    first = spark.createDataFrame([(1, "Ann", "FR")], "id int, name string, country string")
+    jdbc_create_if_absent(first, url, "CUSTOMERS_A")
+    jdbc_create_if_absent(spark.createDataFrame([(9, "x", "y")], first.schema), url, "CUSTOMERS_A")
+    assert [tuple(r) for r in jdbc_table_scan(spark, url, "CUSTOMERS_A").collect()] == [
+        (1, "Ann", "FR")]
+    # A table whose ids the database generates, as the service's table does.
+    jvm = spark.sparkContext._jvm
+    conn = jvm.java.sql.DriverManager.getConnection(url)
+    conn.createStatement().execute(
+        "CREATE TABLE CUSTOMERS_B (id INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, "
+        "name VARCHAR(100), country VARCHAR(50))")
+    conn.close()
+    rows = spark.createDataFrame([(0, "Bo", "DE"), (0, "Bo", "DE")], first.schema)
+    jdbc_append(rows, url, "CUSTOMERS_B")
+    got = sorted(tuple(r) for r in jdbc_table_scan(spark, url, "CUSTOMERS_B").collect())
+    assert [(r[1], r[2]) for r in got] == [("Bo", "DE"), ("Bo", "DE")]
+    assert len({r[0] for r in got}) == 2
