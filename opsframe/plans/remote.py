@@ -147,11 +147,14 @@ def model_infer(spark: SparkSession, root: str, out: str | None = None, transpor
 
 def final_attempts(stored: DataFrame) -> DataFrame:
     """The last attempt of every request, with the number of attempts made."""
+    # Attempts of a request are few; a rerun into the same store numbers its
+    # attempts from 1 again, so the last attempt is the latest one sent.
     w = Window.partitionBy("request_key")
+    order = F.struct("sent_at", "attempt")
     last = (stored.withColumn("attempts", F.count(F.lit(1)).over(w))
             .withColumn("token_ms_total", F.sum("token_ms").over(w))
-            .withColumn("_last", F.max("attempt").over(w))
-            .where(F.col("attempt") == F.col("_last")).drop("_last"))
+            .withColumn("_last", F.max(order).over(w))
+            .where(order == F.col("_last")).drop("_last"))
     return answer_fields(last)
 
 

@@ -201,3 +201,38 @@ def test_generic_validation_and_masking(spark):
         ["missing_n"], [], ["bad_type_n", "too_long_name"]]
     masked = mask_columns(df, ["secret"]).orderBy("name").collect()
     assert [r.secret for r in masked] == ["<not found>", "<not found>", "*"]
+
+
+class OutageThenUp:
+    """Made-up model service that is down or up; tokens are fake."""
+
+    def __init__(self, up: bool):
+        self.up = up
+
+    def send(self, method, url, headers=None, data=None):
+        if url.endswith("/token"):
+            return Reply(200, json.dumps({"access_token": "fake"}), None, 0)
+        if not self.up:
+            return Reply(503, "down", "HTTP 503", 0)
+        return Reply(200, json.dumps({"choices": [{"message": {"content": "ok"}}]}), None, 0)
+
+
+def test_rerun_sends_only_unanswered_requests_and_reports_the_latest_attempt(spark, tmp_path):
+    from opsframe.plans.remote import final_attempts, infer_and_store
+    reqs = spark.createDataFrame(
+        [(f"k{i}", "r", i, "lights", None) for i in range(3)],
+        "request_key string, request string, group_id bigint, task string, image_id bigint")
+    ep = ModelEndpoint(1, "https://m.example.test/v1",
+                       ClientCredentials("https://m.example.test/token", "id", "secret"))
+    store = str(tmp_path / "store")
+    infer_and_store(spark, reqs, store, [ep], OutageThenUp(False), partitions=1, max_attempts=2,
+                    backoff_s=0)
+    stored = infer_and_store(spark, reqs, store, [ep], OutageThenUp(True), partitions=1,
+                             max_attempts=2, backoff_s=0)
+    last = {r.request_key: (r.status, r.attempts, r.answer)
+            for r in final_attempts(stored).collect()}
+    assert last == {f"k{i}": (200, 3, "ok") for i in range(3)}
+    # A third run has nothing left to send.
+    again = infer_and_store(spark, reqs, store, [ep], OutageThenUp(False), partitions=1,
+                            max_attempts=2, backoff_s=0)
+    assert again.count() == stored.count()
