@@ -33,8 +33,12 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as header CSV, replacing earlier output at ``path``."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as header CSV at ``path``.
+
+    An existing folder is an error unless the caller asks to replace it with
+    ``mode="overwrite"``; nothing here removes output on its own.
+    """
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
@@ -44,6 +48,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy",
-                  mode: str = "overwrite") -> None:
-    """Write ``df`` as compressed Parquet; an empty frame still writes its schema."""
+                  mode: str = "errorifexists") -> None:
+    """Write ``df`` as compressed Parquet; an empty frame still writes its schema.
+
+    An existing folder is an error unless ``mode`` says otherwise.
+    """
     df.write.mode(mode).option("compression", compression).parquet(path)

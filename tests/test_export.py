@@ -117,3 +117,14 @@ def test_keyed_table_in_a_database(spark):
     got = sorted(tuple(r) for r in jdbc_table_scan(spark, url, "CUSTOMERS_B").collect())
     assert [(r[1], r[2]) for r in got] == [("Bo", "DE"), ("Bo", "DE")]
     assert len({r[0] for r in got}) == 2
+
+
+def test_existing_export_is_replaced_only_when_asked(spark, out_dir):
+    from opsframe.sources.export import export_tables
+    tables = {"t": spark.createDataFrame([(1, "x")], "id int, v string")}
+    export_tables(spark, tables.get, ["t"], out_dir)
+    tables["t"] = spark.createDataFrame([(2, "y"), (3, "z")], "id int, v string")
+    kept = export_tables(spark, tables.get, ["t"], out_dir).collect()
+    assert [r.status for r in kept] == ["failed"]
+    replaced = export_tables(spark, tables.get, ["t"], out_dir, mode="overwrite").collect()
+    assert [(r.status, r.row_count) for r in replaced] == [("written", 2)]
