@@ -71,13 +71,13 @@ def gunzip(content: pd.Series) -> pd.Series:
 def file_text(files: DataFrame) -> DataFrame:
     """Add ``text``: file content as UTF-8, gzip content decompressed first.
 
-    Only ``.gz`` files go through Python; plain files are decoded on the JVM.
+    Only the content of ``.gz`` files is handed to Python; other rows pass a
+    null there and are decoded on the JVM.
     """
     is_gz = F.col("path").endswith(".gz")
-    plain = files.where(~is_gz).withColumn("raw", F.col("content"))
-    packed = files.where(is_gz).withColumn("raw", gunzip(F.col("content")))
-    both = plain.unionByName(packed)
-    return both.withColumn("text", F.make_valid_utf8(F.col("raw").cast("string"))).drop("raw")
+    raw = F.coalesce(gunzip(F.when(is_gz, F.col("content"))),
+                     F.when(~is_gz, F.col("content")))
+    return files.withColumn("text", F.make_valid_utf8(raw.cast("string")))
 
 
 def scan_log_files(files: DataFrame, layout: str = "loggers") -> DataFrame:
@@ -85,19 +85,23 @@ def scan_log_files(files: DataFrame, layout: str = "loggers") -> DataFrame:
 
     ``line_no`` counts the records of each run from 1, the rotated first
     segment before the rest and part files in name order. Files are the unit
-    of work: each file is split into records once, and the files of a run are
-    brought together only to add the record counts of the files before them;
-    the logger layout has at most two files per run.
+    of work: each file is decompressed and split into records where it is
+    read, then the files of a run meet in one shuffle so that the record counts
+    of its earlier files give each file its first line number; the logger
+    layout has at most two files per run.
     """
-    t = file_text(files.select("path", "content")).select("path", *path_fields(layout=layout),
-                                                          "text")
+    # A Python step reports no output partitioning, so decoding runs before
+    # the one shuffle, the numbering window's.
+    run_key = ["job_dir", "run_ts", "_other"]
+    meta = (files.select("path", "content", *path_fields(layout=layout))
+            .withColumn("_other", F.when(F.col("kind") == "other", F.col("path"))))
+    t = file_text(meta).drop("content")
     body = F.regexp_replace("text", r"\n\z", "")
     pieces = F.when(body == "", F.array().cast("array<string>")).otherwise(
         F.split(body, rf"\n(?={RECORD_START})"))
     t = t.withColumn("records", pieces).drop("text")
     kind_rank = (F.when(F.col("kind") == "rotated", 0).when(F.col("kind") == "other", 2)
                  .otherwise(1))
-    run_key = [F.col("job_dir"), F.col("run_ts"), F.when(F.col("kind") == "other", F.col("path"))]
     before = (Window.partitionBy(*run_key).orderBy(kind_rank, F.col("path"))
               .rowsBetween(Window.unboundedPreceding, -1))
     t = t.withColumn("offset", F.coalesce(F.sum(F.size("records")).over(before), F.lit(0)))
