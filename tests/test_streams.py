@@ -106,3 +106,15 @@ def test_snapshot_table_removes_only_its_own_superseded_folders(spark, tmp_path)
     assert older in folders  # written by another run: kept
     assert len(folders) == 3 and table.latest_commit()["version"] == 5
     assert sorted(map(tuple, table.read().collect())) == [(1, "a")]
+
+
+def test_stream_table_accepts_file_uris(spark, data_dir, tmp_path):
+    from opsframe.sources.tables import stream_table
+    root = str(tmp_path)
+    _split_table(f"{data_dir}/sf0.001", "log_records", "shipped_at", 2, root, 2)
+    stream = stream_table(spark, f"file://{root}", "log_records")
+    q = (stream.writeStream.format("memory").queryName("uri_stream")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    n = spark.table("uri_stream").count()
+    assert n == spark.read.parquet(f"{data_dir}/sf0.001/log_records.parquet").count()
