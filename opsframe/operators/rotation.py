@@ -18,17 +18,26 @@ from pyspark.sql import functions as F
 _OUT_SCHEMA = "job string, run_ts timestamp_ntz, line_no bigint, segment int"
 
 
-def cut_segments(chars: np.ndarray, nbytes: np.ndarray, max_bytes: int) -> np.ndarray:
-    """Segment number of each line, lines given in writing order."""
+def cut_segments(chars: np.ndarray, nbytes: np.ndarray, max_bytes: int,
+                 new_run: np.ndarray | None = None,
+                 state: tuple[int, int] = (0, 0)) -> tuple[np.ndarray, tuple[int, int]]:
+    """Segment number of each line, lines given in writing order.
+
+    ``new_run`` marks lines that start a run (numbering restarts there);
+    ``state`` is the (segment, bytes) of the open segment carried in from
+    earlier lines of the same run. Returns the segments and the state after
+    the last line.
+    """
     seg = np.empty(len(chars), dtype=np.int32)
-    current, size = 0, 0
+    current, size = state
     for i in range(len(chars)):
-        if size > 0 and size + int(chars[i]) >= max_bytes:
-            current += 1
-            size = 0
+        if new_run is not None and new_run[i]:
+            current, size = 0, 0
+        elif size > 0 and size + int(chars[i]) >= max_bytes:
+            current, size = current + 1, 0
         seg[i] = current
         size += int(nbytes[i])
-    return seg
+    return seg, (current, size)
 
 
 def assign_segments(lines: DataFrame, max_bytes: int) -> DataFrame:
@@ -48,7 +57,7 @@ def assign_segments(lines: DataFrame, max_bytes: int) -> DataFrame:
              .sortWithinPartitions("job", "run_ts", "line_no"))
 
     def scan(batches):
-        last_key, current, size = None, 0, 0
+        last_key, state = None, (0, 0)
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -58,16 +67,8 @@ def assign_segments(lines: DataFrame, max_bytes: int) -> DataFrame:
             new_run[1:] = (job[1:] != job[:-1]) | (run[1:] != run[:-1])
             if last_key is not None and (job[0], run[0]) == last_key:
                 new_run[0] = False
-            chars = pdf["chars"].to_numpy()
-            nbytes = pdf["nbytes"].to_numpy()
-            seg = np.empty(len(pdf), dtype=np.int32)
-            for i in range(len(pdf)):
-                if new_run[i]:
-                    current, size = 0, 0
-                elif size > 0 and size + int(chars[i]) >= max_bytes:
-                    current, size = current + 1, 0
-                seg[i] = current
-                size += int(nbytes[i])
+            seg, state = cut_segments(pdf["chars"].to_numpy(), pdf["nbytes"].to_numpy(),
+                                      max_bytes, new_run, state)
             last_key = (job[-1], run[-1])
             yield pd.DataFrame({"job": job, "run_ts": run, "line_no": pdf["line_no"].to_numpy(),
                                 "segment": seg})
