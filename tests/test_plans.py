@@ -33,3 +33,11 @@ def test_account_records_parse_only_successful_pages(spark, tiny):
     plan = formatted_plan(A.account_records_flatten(spark, tiny))
     assert "EqualTo(status,200)" in plan
     assert plan.count("Exchange") == 0  # unnesting pages needs no shuffle
+
+
+def test_request_replay_reads_the_checkpointed_requests(spark, tiny):
+    from opsframe.plans import customers as C
+    plan = formatted_plan(C.customer_snapshot_diff(spark, tiny))
+    locations = [ln for ln in plan.splitlines() if ln.startswith("Location:")]
+    assert len(locations) == 1 and "customers.parquet" in locations[0]
+    assert "Scan ExistingRDD" in plan  # the validated requests, computed once
