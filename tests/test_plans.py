@@ -41,3 +41,16 @@ def test_request_replay_reads_the_checkpointed_requests(spark, tiny):
     locations = [ln for ln in plan.splitlines() if ln.startswith("Location:")]
     assert len(locations) == 1 and "customers.parquet" in locations[0]
     assert "Scan ExistingRDD" in plan  # the validated requests, computed once
+
+
+def test_task_prompts_join_by_broadcast(spark, tiny):
+    from opsframe.plans import inference as I
+    plan = formatted_plan(I.multi_image_requests(spark, tiny))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sequential_scans_stream_partitions_instead_of_gathering_groups(spark, tiny):
+    from opsframe.plans import inference as I
+    for df in (I.token_acquisitions(spark, tiny), G.log_rotation_segments(spark, tiny)):
+        plan = formatted_plan(df)
+        assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
