@@ -37,7 +37,15 @@ class SnapshotTable:
         self._latest: dict | None = None
         self._written: list[str] = []
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return target.getFileSystem(conf).exists(target)
+
     def _log(self) -> DataFrame | None:
+        if not self._exists(self.log_path):
+            return None
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
         except Exception as err:  # the log folder does not exist yet
