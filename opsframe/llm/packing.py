@@ -9,7 +9,6 @@ into positions in the whole stream.
 from __future__ import annotations
 
 import json
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,12 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsframe.llm.text import slices
+from opsframe.llm.text import BLANK_AFTER_WORD, SPACES, slices
 from opsframe.session import job_output_dir
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACES = re.compile(r"\s ")
-BLANK_AFTER_WORD = re.compile(r"(?<=\S) ")
 # Words whose tokens a worker remembers; beyond that it starts anew.
 MAX_WORDS = 1 << 20
 
@@ -41,8 +38,7 @@ def byte_symbols() -> dict[str, int]:
 class WordTokens(dict):
     """Token ids, as little-endian 32-bit integers, of a blank and the word behind it.
 
-    Byte-level BPE never joins a blank to the word before it, so a text's tokens
-    are those of its words.
+    A text's tokens are those of its words.
     """
 
     def __init__(self, tokenizer_json: str):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import packing, quality, simhash, substrings
+from opsframe.llm import bpe, packing, quality, simhash, substrings
 from opsframe.sources.tables import read_table
 
 
@@ -31,6 +31,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "text", "removed_spans", "kept_in")
 
 
+def tokenized_documents(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
+    """Digests of every document's BPE tokens and of the text that they decode to."""
+    ranks_path = ranks_path or tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = bpe.decode(bpe.encode(read_table(spark, root, "documents"), ranks_path), ranks_path)
+    return decoded.select(F.col("id").alias("doc_id"), F.expr("length(ids) div 4").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether it is worth keeping."""
     found = quality.assess(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

@@ -20,8 +20,8 @@ from opsframe.llm.text import WHITE_SPACE, byte_values, slices
 
 WINDOW = 16
 MIN_CHUNK, MAX_CHUNK = 12, 256
-# Five bits that every byte of the window reaches: one cut in 32 bytes.
-CUT_MASK = np.uint32(0b11111 << (WINDOW - 1))
+# Four bits that every byte of the window reaches: one cut in 16 bytes, less those too close.
+CUT_MASK = np.uint32(0b1111 << (WINDOW - 1))
 # A random value for each byte, made by rule.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i])) for i in range(256)], np.uint32)
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +12,11 @@ import pyarrow.compute
 # ``bytes.split()`` cuts; case folding is for A-Z only, as ``bytes.lower()`` does.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+# Byte-level tokenizers never join a blank to the word before it, so a text can
+# be cut at such blanks. Where only single blanks occur, every blank is one.
+SPACES = re.compile(r"\s ")
+BLANK_AFTER_WORD = re.compile(r"(?<=\S) ")
+
 
 def byte_values(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column; null counts as empty."""
