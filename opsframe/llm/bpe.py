@@ -22,9 +22,10 @@ from opsframe.llm.text import BLANK_AFTER_WORD, SPACES, slices
 
 # The words inside which pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD = regex.compile(SPLIT)
 # Words whose tokens a worker remembers, and bytes of words in one query.
 MAX_WORDS = 1 << 19
-QUERY_BYTES = 1 << 19
+QUERY_BYTES = 1 << 18
 
 # ``bytes`` has a row for each token: its place (word number times 2^32, plus the
 # position in the word) and its id. ``pair`` is the best pair's merged id, which is
@@ -68,11 +69,11 @@ class Vocabulary:
         merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._create("merges", {"first": first, "second": second, "merged": merged})
         self._create("vocabulary", {"token": pa.array(ranks.values(), pa.int32()),
                                     "piece": [token.decode("latin-1") for token in ranks]})
-        self.words: dict[str, bytes] = {}
+        self.tokens: dict[str, bytes] = {}
 
     def _create(self, name: str, columns: dict) -> None:
         self.database.register("given", pa.table(columns))
@@ -96,20 +97,18 @@ class Vocabulary:
         ends = np.cumsum(np.bincount(found["word"].to_numpy(), minlength=len(words)))
         return np.split(found["token"].to_numpy().astype("<u4"), ends[:-1])
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the tokens of pieces of text that no word crosses."""
-        words = [regex.findall(SPLIT, piece) for piece in pieces]
-        distinct = list({word for own in words for word in own})
-        raw = [word.encode() for word in distinct]
-        tokens: dict[str, bytes] = {}
+    def _learn(self, words: set[str]) -> None:
+        """Remember the tokens of all ``words``, and of earlier ones as far as there is room."""
+        new = sorted(words - self.tokens.keys())
+        if len(self.tokens) + len(new) > MAX_WORDS:
+            self.tokens = {word: self.tokens[word] for word in words & self.tokens.keys()}
+        raw = [word.encode() for word in new]
         start = size = 0
         for i, word in enumerate(raw):
             size += len(word)
             if size >= QUERY_BYTES or i == len(raw) - 1:
-                merged = self._merge(raw[start:i + 1])
-                tokens |= zip(distinct[start:i + 1], (m.tobytes() for m in merged))
+                self.tokens |= zip(new[start:i + 1], (ids.tobytes() for ids in self._merge(raw[start:i + 1])))
                 start, size = i + 1, 0
-        self.words |= {piece: b"".join([tokens[word] for word in own]) for piece, own in zip(pieces, words)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian 32-bit integers."""
@@ -118,10 +117,10 @@ class Vocabulary:
         for text in texts:
             first, *rest = BLANK_AFTER_WORD.split(text) if SPACES.search(text) else text.split(" ")
             cut.append([first, *[" " + piece for piece in rest]])
-        if len(self.words) > MAX_WORDS:
-            self.words = {}
-        self._learn(list({piece for pieces in cut for piece in pieces} - self.words.keys()))
-        return [b"".join(map(self.words.__getitem__, pieces)) for pieces in cut]
+        words = {piece: WORD.findall(piece) for piece in {piece for pieces in cut for piece in pieces}}
+        self._learn({word for own in words.values() for word in own})
+        ids = {piece: b"".join([self.tokens[word] for word in own]) for piece, own in words.items()}
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, rows: list[bytes]) -> list[bytes]:
         """Bytes of each row of ids."""
@@ -149,7 +148,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, 4 << 20):
                 ids = vocabulary(ranks_path).encode([text or "" for text in batch.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 

@@ -8,44 +8,34 @@ into positions in the whole stream.
 
 from __future__ import annotations
 
-import json
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from opsframe.llm.text import BLANK_AFTER_WORD, SPACES, slices
 from opsframe.session import job_output_dir
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words whose tokens a worker remembers; beyond that it starts anew.
 MAX_WORDS = 1 << 20
 
 
-def byte_symbols() -> dict[str, int]:
-    """The printable characters by which byte-level vocabularies write the 256 bytes."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class WordTokens(dict):
     """Token ids, as little-endian 32-bit integers, of a blank and the word behind it.
 
     A text's tokens are those of its words.
     """
 
-    def __init__(self, tokenizer_json: str):
-        symbols = byte_symbols()
-        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
-            bytes(symbols[c] for c in token): i for token, i in vocabulary.items()})
+    def __init__(self, tokenizer_path: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        # The names of special tokens are ordinary text in a document.
+        self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_WORDS:
@@ -54,7 +44,7 @@ class WordTokens(dict):
         return tokens
 
     def first(self, text: str) -> bytes:
-        ids = self.encoding.encode_ordinary(text)
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
@@ -65,13 +55,16 @@ class WordTokens(dict):
 @lru_cache(maxsize=1)
 def word_tokens(tokenizer_path: str) -> WordTokens:
     """One vocabulary with its remembered words per worker process."""
-    with open(tokenizer_path, encoding="utf-8") as file:
-        return WordTokens(file.read())
+    return WordTokens(tokenizer_path)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
              end_id: int = 0) -> DataFrame:
-    """``id``, ``tokens`` (little-endian 32-bit ids, ``end_id`` last), ``n_tokens``, ``part`` and ``before``.
+    """Tokens of each text, and their place in the partition.
+
+    ``tokenizer_path`` is a byte-level BPE file of the tokenizers library that every executor can open.
+
+    Returns ``id``, ``tokens`` (little-endian 32-bit ids, ``end_id`` last), ``n_tokens``, ``part`` and ``before``.
 
     ``before`` counts the tokens ahead of the document in its partition ``part``.
     """

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import bpe, packing, quality, simhash, substrings
+from opsframe.llm import bpe, lm, packing, quality, simhash, substrings, topk, warc
+from opsframe.session import job_output_dir
 from opsframe.sources.tables import read_table
 
 
@@ -25,12 +26,29 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_path: str | None
         F.crc32("ids").alias("ids_crc32"), F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages as read back from the WARC archives that they are written to."""
+    path = job_output_dir(spark, "pages")
+    warc.write_pages(read_table(spark, root, "pages"), path)
+    number = lambda uri: F.regexp_extract(uri, r"(-?\d+)>$", 1).cast("long")
+    return warc.read_records(spark, path).select(
+        number("record").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("kind").alias("record_type"), number("refers_to").alias("refers_to"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the passages that an earlier document or line already has."""
     return substrings.remove_repeated_passages(read_table(spark, root, "documents")).select(
         "doc_id", "text", "removed_spans", "kept_in")
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = lm.score(read_table(spark, root, "documents"), held_out)
+    return found.withColumnRenamed("id", "doc_id")
+
+
 def tokenized_documents(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of every document's BPE tokens and of the text that they decode to."""
     ranks_path = ranks_path or tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -39,6 +57,12 @@ def tokenized_documents(spark: SparkSession, root: str, ranks_path: str | None =
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best inner products for every hundredth embedding."""
+    vectors = read_table(spark, root, "embeddings")
+    return topk.nearest(vectors, vectors.where("vec_id % 100 = 0")).withColumnRenamed("id", "vec_id")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether it is worth keeping."""
     found = quality.assess(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
