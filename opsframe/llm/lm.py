@@ -26,8 +26,8 @@ from opsframe.llm.elias_fano import EliasFano, mapped
 from opsframe.llm.text import byte_values, slices
 from opsframe.session import job_output_dir
 
-BLOCK_BYTES = 32 << 20
-SHARD_TOKENS = 1 << 22
+BLOCK_BYTES = 16 << 20
+SHARD_TOKENS = 1 << 21
 # Pseudo-counts of the overall word frequencies in each context.
 PRIOR = 300.0
 # Words that make up more than this share of the corpus are frequent: as

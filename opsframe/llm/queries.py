@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import bpe, lm, packing, quality, simhash, substrings, topk, warc
+from opsframe.llm import bpe, html, licenses, lm, packing, quality, simhash, substrings, topk, warc
 from opsframe.session import job_output_dir
 from opsframe.sources.tables import read_table
 
@@ -63,6 +63,17 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return topk.nearest(vectors, vectors.where("vec_id % 100 = 0")).withColumnRenamed("id", "vec_id")
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    pages = read_table(spark, root, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    return html.main_text(pages, "page").select("id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The license notices inside documents."""
+    return licenses.find_licenses(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether it is worth keeping."""
     found = quality.assess(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

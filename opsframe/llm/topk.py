@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SHARD_ROWS = 1 << 16
+SHARD_ROWS = 1 << 14
 LEAF_ROWS = 256
 # Below every score, and still with a negative in 64 bits.
 NONE = np.iinfo(np.int64).min + 1

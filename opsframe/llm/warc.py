@@ -12,11 +12,12 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsframe.session import shared_dir
+from opsframe.session import job_output_dir, shared_dir
 
 MAGIC = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"
@@ -113,20 +114,25 @@ CANDIDATE = pa.schema([*PLACE, ("length", pa.int64()), ("kind", pa.string()), ("
 def reachable(candidates: DataFrame) -> DataFrame:
     """Those (``file``, ``at``) that following ``next`` from the file's first candidate leads to.
 
-    Each step doubles the length of the jumps, so there are about log2 of a
-    file's records of them.
+    Each step doubles the length of the jumps. A task holds two numbers for each
+    candidate of a file; WARC files are split at about 1 GB by convention.
     """
-    here = candidates.select("file", "at")
-    jump = candidates.select("file", "at", F.col("next").alias("to")).join(
-        here.withColumnRenamed("at", "to"), ["file", "to"]).select("file", "at", "to").checkpoint()
-    reached = here.groupBy("file").agg(F.min("at").alias("at")).checkpoint()
-    while True:
-        ahead = reached.join(jump, ["file", "at"]).select("file", F.col("to").alias("at")).checkpoint()
-        if ahead.isEmpty():
-            return reached
-        reached = reached.union(ahead)
-        further = jump.select("file", F.col("at").alias("to"), F.col("to").alias("end"))
-        jump = jump.join(further, ["file", "to"]).select("file", "at", F.col("end").alias("to")).checkpoint()
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        at, ahead = (table[name].to_numpy() for name in ("at", "next"))
+        order = np.argsort(at)
+        at = at[order]
+        # The end of the chain, and all that leads nowhere, jumps to the last place.
+        jump = np.searchsorted(at, ahead[order])
+        jump[np.append(at, -1)[jump] != ahead[order]] = len(at)
+        jump = np.append(jump, len(at))
+        reached = np.zeros(len(jump), bool)
+        reached[0] = True
+        while (jump[reached] < len(at)).any():
+            reached[jump[reached]] = True
+            jump = jump[jump]
+        return pa.table({"file": pa.array([key[0].as_py()] * int(reached[:-1].sum())), "at": at[reached[:-1]]})
+
+    return candidates.select("file", "at", "next").groupBy("file").applyInArrow(run, "file string, at long")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -144,7 +150,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         Window.partitionBy("file").orderBy("block")) - F.col("total")).alias("ahead"))
     placed = found.join(ahead, ["file", "block"]).withColumn("at", F.col("ahead") + F.col("inner"))
     possible = placed.where("length is not null").withColumn("next", F.expr(f"at + length + {len(MAGIC)}"))
-    real = possible.join(reachable(possible), ["file", "at"])
+    real = possible.join(reachable(possible), ["file", "at"]).checkpoint()
     whole = real.where("digest is not null")
     # Payloads that hold the magic word lie in several pieces; only those are read again.
     parted = real.where("digest is null").select("file", F.col("at").alias("start"), "next", "http_start",
@@ -153,6 +159,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     owner = F.last("start", ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
     members = (placed.select("file", "block", "inner", "at").join(starts, ["file", "at"], "left")
                .withColumn("start", owner).join(parted, ["file", "start"]))
+    # Written first, so that the planner knows its size: mostly it is empty.
+    parted_path = job_output_dir(spark, "parted-payloads")
+    members.write.parquet(parted_path)
+    members = spark.read.parquet(parted_path)
     values = _pieces(spark, path).mapInArrow(
         lambda b: _scan(b, look=False), "file string, block long, inner long, size long, value binary")
     joined = values.join(members, ["file", "block", "inner"]).groupBy(
