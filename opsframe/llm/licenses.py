@@ -73,7 +73,7 @@ DECIDING = frozenset(
     "sharealike noncommercial noderivatives not".split())
 # Share of a template's words that may differ otherwise, and templates compared by wording.
 MAX_DIFFERENT = 0.15
-COMPARED = 5
+COMPARED = 25
 
 
 @dataclass
@@ -87,10 +87,13 @@ class Template:
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=data)
 
     def differences(self, block: str) -> list[str] | None:
-        """Words left out (-) or put in (+) where the block follows the template; None if it is another text."""
+        """Words left out (-) or put in (+) where the block follows the template.
+
+        None if it is another text, or begins behind the block's first line.
+        """
         words = WORD.findall(block.lower())
         same = [m for m in SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks() if m.size]
-        if not same:
+        if not same or same[0].b >= len(WORD.findall(block.partition("\n")[0])):
             return None
         put_in = [f"+{w}" for m, after in zip(same, same[1:]) for w in words[m.b + m.size:after.b]]
         kept = {i for m in same for i in range(m.a, m.a + m.size)}

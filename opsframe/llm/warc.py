@@ -33,13 +33,17 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     of largest id is stored and the others are revisits of it. A null payload is
     empty. Pages without an id are stored in full.
     """
+    spark = pages.sparkSession
     page = pages.select(
         F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("about:blank")), r"\s", "%20").alias("url"),
         F.coalesce(F.col(payload_col).cast("string"), F.lit("")).alias("payload"))
     page = page.withColumns({"digest": F.sha1(F.col("payload").cast("binary")), "size": F.octet_length("payload")})
     stored = (page.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
               .agg(F.max("id").alias("stored_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    page = page.join(stored, "digest", "left").withColumn("revisit", F.coalesce(F.expr("id <> stored_id"), F.lit(False)))
+    # Written first, so that the planner knows how few they mostly are and need not move the payloads.
+    copies_path = job_output_dir(spark, "stored-payloads")
+    stored.write.parquet(copies_path)
+    page = page.join(spark.read.parquet(copies_path), "digest", "left").withColumn("revisit", F.coalesce(F.expr("id <> stored_id"), F.lit(False)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
                     "size", F.lit(BREAK), F.when(~F.col("revisit"), F.col("payload")).otherwise(""))
     fields = F.concat_ws(
