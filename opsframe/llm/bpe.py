@@ -24,7 +24,7 @@ from opsframe.llm.text import BLANK_AFTER_WORD, SPACES, slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = regex.compile(SPLIT)
 # Words whose tokens a worker remembers, and bytes of words in one query.
-MAX_WORDS = 1 << 19
+MAX_WORDS = 3 << 17
 QUERY_BYTES = 1 << 18
 
 # ``bytes`` has a row for each token: its place (word number times 2^32, plus the
@@ -69,7 +69,7 @@ class Vocabulary:
         merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self._create("merges", {"first": first, "second": second, "merged": merged})
         self._create("vocabulary", {"token": pa.array(ranks.values(), pa.int32()),
                                     "piece": [token.decode("latin-1") for token in ranks]})

@@ -127,10 +127,12 @@ def notices(text: str, known: list[Template]) -> list[dict]:
                 raw = block.lower().encode()
                 sizes[end] = block, raw, len(plain.compress(raw))
             block, raw, size = sizes[end]
-            ranked.append((size - len(template.compressor.compress(raw)), len(template.text), block, template))
+            saved = size - len(template.compressor.compress(raw))
+            ranked.append((saved / len(template.text), saved, block, template))
+        # By what each character of the template saves, so that a short notice beside a longer one counts.
         ranked.sort(key=lambda r: r[:2], reverse=True)
         at = text.find("\n", cue.end())
-        for saved, _, block, template in ranked[:COMPARED]:
+        for _, saved, block, template in ranked[:COMPARED]:
             differences = template.differences(block)
             if differences is not None:
                 found.append({"license": template.license, "start": start, "end": start + len(block),
