@@ -27,9 +27,12 @@ METHODS = ["POST", "PUT", "DELETE"]
 _BEFORE_ANY_REQUEST = -(2 ** 63)
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request; repeated deliveries are full copies with the same ``seq``."""
-    return requests.distinct()
+def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """One row per request; repeated deliveries are full copies with the same ``seq``.
+
+    With ``columns`` only these and ``seq`` are read and shuffled.
+    """
+    return (requests.select("seq", *columns) if columns else requests).distinct()
 
 
 def request_errors(method: Column | None = None) -> Column:

@@ -34,9 +34,9 @@ def distinct_images(images: DataFrame, columns: list[str] | None = None) -> Data
     return images.distinct()
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response; rows repeated with the same response_id are full copies."""
-    return responses.distinct()
+def distinct_responses(responses: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each response once; rows with the same response_id are full copies."""
+    return responses.select("response_id", *columns).distinct()
 
 
 IMAGE_COLUMNS = ["image_id", "group_id", "pos", "task", "content"]
@@ -52,13 +52,14 @@ def assign_prompts(images: DataFrame, tasks: DataFrame,
     """Images joined to the prompts of their task; unmatched images drop out.
 
     The task table is broadcast only after its size has been checked, and
-    the join runs before repeated rows are removed, so unmatched images never
-    reach the shuffle.
+    unmatched images go before repeated rows are removed, so they never reach
+    the shuffle. Prompts are attached last and are not shuffled.
     """
     cols = columns or IMAGE_COLUMNS
-    joined = images.select(*[c for c in cols if c != "task"], "task").join(
-        broadcast_if_small(tasks.select(*TASK_COLUMNS)), "task")
-    return joined.distinct()
+    tasks = broadcast_if_small(tasks.select(*TASK_COLUMNS))
+    matched = images.select(*[c for c in cols if c != "task"], "task").join(
+        tasks.select("task"), "task", "left_semi").distinct()
+    return matched.join(tasks, "task")
 
 
 def unmatched_images(images: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def empty_images(images: DataFrame) -> DataFrame:
 def parsed_successes(responses: DataFrame) -> DataFrame:
     """Distinct status-200 responses with valid JSON, answer fields extracted."""
     doc = F.try_parse_json("body")
-    ok = distinct_responses(responses).where(F.col("status") == 200).withColumn("_doc", doc)
+    ok = responses.where(F.col("status") == 200).withColumn("_doc", doc)
     ok = ok.where(F.col("_doc").isNotNull())
     return (ok.withColumn("answer", F.try_variant_get("_doc", "$.choices[0].message.content",
                                                       "string"))
@@ -142,7 +143,9 @@ def parsed_successes(responses: DataFrame) -> DataFrame:
                         F.try_variant_get("_doc", "$.usage.completion_tokens", "bigint"))
             .withColumn("total_tokens", F.try_variant_get("_doc", "$.usage.total_tokens",
                                                           "bigint"))
-            .drop("_doc"))
+            # Bodies are parsed where they are read; copies go afterwards.
+            .select("response_id", "group_id", "task", "account_id", "sent_at", "answer", "finish_reason",
+                    "prompt_tokens", "completion_tokens", "total_tokens").distinct())
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:
@@ -159,7 +162,7 @@ def pending_requests(images: DataFrame, tasks: DataFrame, responses: DataFrame)
     """(group, task) pairs of matched images still lacking a status-200 response."""
     candidates = assign_prompts(images, tasks, ["group_id", "task"]).select(
         "group_id", "task").distinct()
-    tried = (distinct_responses(responses).groupBy("group_id", "task")
+    tried = (distinct_responses(responses, "group_id", "task", "status").groupBy("group_id", "task")
              .agg(F.count(F.lit(1)).alias("attempts"),
                   F.bool_or(F.col("status") == 200).alias("answered")))
     joined = candidates.join(tried, ["group_id", "task"], "left")
@@ -169,7 +172,7 @@ def pending_requests(images: DataFrame, tasks: DataFrame, responses: DataFrame)
 
 
 def latency_by_task(responses: DataFrame) -> DataFrame:
-    r = distinct_responses(responses)
+    r = distinct_responses(responses, "task", "status", "latency_ms")
     ok = F.col("status") == 200
     ok_latency = F.when(ok, F.col("latency_ms"))
     return (r.groupBy("task")
@@ -191,7 +194,7 @@ def token_usage_daily(responses: DataFrame) -> DataFrame:
 
 
 def retry_summary(responses: DataFrame) -> DataFrame:
-    r = distinct_responses(responses)
+    r = distinct_responses(responses, "group_id", "task", "status", "sent_at")
     s = F.col("status")
     return (r.groupBy("group_id", "task")
             .agg(F.count(F.lit(1)).alias("attempts"),
@@ -232,7 +235,7 @@ def token_acquisitions(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism)
     lifetimes = broadcast_if_small(accounts.select("account_id", "token_ttl_s"))
-    calls = (distinct_responses(responses).select("account_id", "sent_at")
+    calls = (distinct_responses(responses, "account_id", "sent_at")
              .join(lifetimes, "account_id", "left")
              .withColumn("token_ttl_s", F.coalesce("token_ttl_s", F.lit(DEFAULT_TOKEN_TTL_S)))
              .select("account_id", F.unix_micros(F.col("sent_at").cast("timestamp")).alias("t"),
@@ -292,7 +295,7 @@ def site_summary(images: DataFrame, tasks: DataFrame, responses: DataFrame) -> D
                      F.count_if(F.col("size") == 0).alias("empty_images")))
     matched = imgs.join(broadcast_if_small(tasks.select("task")), "task")
     work = matched.select("site", "group_id", "task").distinct()
-    tried = (distinct_responses(responses).groupBy("group_id", "task")
+    tried = (distinct_responses(responses, "group_id", "task", "status", "latency_ms").groupBy("group_id", "task")
              .agg(F.count(F.lit(1)).alias("attempts"),
                   F.bool_or(F.col("status") == 200).alias("answered"),
                   F.sum(F.when(F.col("status") == 200, F.col("latency_ms"))).alias("ok_ms"),

@@ -16,7 +16,7 @@ def rule_errors(required: list[str] = (), types: dict[str, str] | None = None,
                 when: Column | None = None) -> Column:
     """``errors`` for the rules: ``missing_<c>``, ``bad_type_<c>``, ``too_long_<c>``.
 
-    ``when`` limits the required-field rule to the rows it selects.
+    ``when`` limits the required fields and the lengths to the rows it selects.
     """
     gate = F.lit(True) if when is None else when
     checks = [F.when(gate & F.col(c).isNull(), F.lit(f"missing_{c}")) for c in required]
@@ -24,7 +24,7 @@ def rule_errors(required: list[str] = (), types: dict[str, str] | None = None,
         checks.append(F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
                              F.lit(f"bad_type_{c}")))
     for c, n in (max_length or {}).items():
-        checks.append(F.when(F.length(c) > n, F.lit(f"too_long_{c}")))
+        checks.append(F.when(gate & (F.length(c) > n), F.lit(f"too_long_{c}")))
     return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
 
 

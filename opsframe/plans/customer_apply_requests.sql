@@ -4,8 +4,8 @@ WITH v AS (SELECT * FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVE
       AND (method = 'POST' OR id IS NOT NULL)
       AND (method = 'DELETE' OR (name IS NOT NULL AND country_of_birth IS NOT NULL
                                  AND country_of_residence IS NOT NULL AND segment IS NOT NULL))
-      AND coalesce(length(name) <= 100, true) AND coalesce(length(country_of_birth) <= 50, true)
-      AND coalesce(length(country_of_residence) <= 50, true) AND coalesce(length(segment) <= 50, true)),
+      AND (method = 'DELETE' OR coalesce(length(name) <= 100, true)) AND (method = 'DELETE' OR coalesce(length(country_of_birth) <= 50, true))
+      AND (method = 'DELETE' OR coalesce(length(country_of_residence) <= 50, true)) AND (method = 'DELETE' OR coalesce(length(segment) <= 50, true))),
 posts AS (
     SELECT (SELECT max(id) FROM customers) + row_number() OVER (ORDER BY seq) AS id, seq AS ins_seq,
            name, country_of_birth, country_of_residence, segment

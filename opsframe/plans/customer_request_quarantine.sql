@@ -8,10 +8,10 @@ checked AS (
         CASE WHEN method IN ('POST', 'PUT') AND country_of_birth IS NULL THEN 'missing_country_of_birth' END,
         CASE WHEN method IN ('POST', 'PUT') AND country_of_residence IS NULL THEN 'missing_country_of_residence' END,
         CASE WHEN method IN ('POST', 'PUT') AND segment IS NULL THEN 'missing_segment' END,
-        CASE WHEN length(name) > 100 THEN 'too_long_name' END,
-        CASE WHEN length(country_of_birth) > 50 THEN 'too_long_country_of_birth' END,
-        CASE WHEN length(country_of_residence) > 50 THEN 'too_long_country_of_residence' END,
-        CASE WHEN length(segment) > 50 THEN 'too_long_segment' END], lambda x: x IS NOT NULL) AS errors
+        CASE WHEN method IN ('POST', 'PUT') AND length(name) > 100 THEN 'too_long_name' END,
+        CASE WHEN method IN ('POST', 'PUT') AND length(country_of_birth) > 50 THEN 'too_long_country_of_birth' END,
+        CASE WHEN method IN ('POST', 'PUT') AND length(country_of_residence) > 50 THEN 'too_long_country_of_residence' END,
+        CASE WHEN method IN ('POST', 'PUT') AND length(segment) > 50 THEN 'too_long_segment' END], lambda x: x IS NOT NULL) AS errors
     FROM r
 )
 SELECT * FROM checked WHERE len(errors) > 0

@@ -151,7 +151,7 @@ def customer_segment_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def late_request_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests per day of arrival, how many came over an hour late or undated."""
-    r = C.distinct_requests(_requests(spark, root))
+    r = C.distinct_requests(_requests(spark, root), "requested_at", "received_at")
     late = F.col("received_at") > F.col("requested_at") + F.expr("INTERVAL 3600 SECONDS")
     return (r.groupBy(F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -161,7 +161,7 @@ def late_request_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_customer_ids_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` ids most targeted by PUT and DELETE requests, smaller id first on ties."""
-    r = C.distinct_requests(_requests(spark, root))
+    r = C.distinct_requests(_requests(spark, root), "method", "id")
     counts = (r.where(F.col("method").isin("PUT", "DELETE") & F.col("id").isNotNull())
               .groupBy("id").agg(F.count(F.lit(1)).alias("requests")))
     top = counts.orderBy(F.col("requests").desc(), F.col("id")).limit(k)

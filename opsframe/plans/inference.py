@@ -85,7 +85,7 @@ def inference_latency_quantiles_approx(spark: SparkSession, root: str) -> DataFr
     """Approximate p50, p95 and p99 latency of successful calls per task."""
     from opsframe.operators.logs import approx_quantiles
 
-    ok = (I.distinct_responses(_responses(spark, root))
+    ok = (I.distinct_responses(_responses(spark, root), "task", "status", "latency_ms")
           .where((F.col("status") == 200) & F.col("latency_ms").isNotNull()))
     return approx_quantiles(ok, "task", "latency_ms", [0.5, 0.95, 0.99], ["p50", "p95", "p99"])
 

@@ -140,27 +140,27 @@ def log_rotation_segments(spark: SparkSession, root: str, max_bytes: int = 256,
                           out: str | None = None, keep: int | None = None) -> DataFrame:
     """Cut each run's log into size-bounded segments as the rotating writer does.
 
-    With ``out`` the closed segments are written gzipped and each run's last
+    The closed segments are written gzipped to ``out`` and each run's last
     segment as plain text, one folder per job, run and segment. ``keep``
     limits the written closed segments to the newest ``keep`` of each run, as
     a writer keeping that many backups would; by default all are written.
     """
+    out = out or job_output_dir(spark, "log_rotation_segments")
     lines = O.line_records(_records(spark, root))
     seg = assign_segments(lines, max_bytes)
     with_seg = lines.join(seg, O.RECORD_KEY)
-    if out:
-        # The newest segment of each run comes from a partially combined
-        # aggregate joined back, so no run is gathered into one task.
-        newest = seg.groupBy(*O.RUN).agg(F.max("segment").alias("newest"))
-        tagged = (with_seg.join(newest, O.RUN)
-                  .withColumn("closed", F.col("segment") < F.col("newest"))
-                  .where(F.lit(keep is None)
-                         | (F.col("segment") >= F.col("newest") - F.lit(keep or 0)))
-                  .withColumn("run_id", F.concat_ws("/segment=", "run_id",
-                                                    F.col("segment").cast("string"))))
-        cols = ["job_dir", "run_id", "line_no", "line"]
-        LF.write_run_files(tagged.where("closed").select(*cols), f"{out}/closed", "gzip")
-        LF.write_run_files(tagged.where(~F.col("closed")).select(*cols), f"{out}/current")
+    # The newest segment of each run comes from a partially combined
+    # aggregate joined back, so no run is gathered into one task.
+    newest = seg.groupBy(*O.RUN).agg(F.max("segment").alias("newest"))
+    tagged = (with_seg.join(newest, O.RUN)
+              .withColumn("closed", F.col("segment") < F.col("newest"))
+              .where(F.lit(keep is None)
+                     | (F.col("segment") >= F.col("newest") - F.lit(keep or 0)))
+              .withColumn("run_id", F.concat_ws("/segment=", "run_id",
+                                                F.col("segment").cast("string"))))
+    cols = ["job_dir", "run_id", "line_no", "line"]
+    LF.write_run_files(tagged.where("closed").select(*cols), f"{out}/closed", "gzip")
+    LF.write_run_files(tagged.where(~F.col("closed")).select(*cols), f"{out}/current")
     return segment_summary(with_seg).select(
         "job", "run_ts", "segment", "first_line_no", "last_line_no", "lines", "bytes")
 

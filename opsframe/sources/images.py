@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from opsframe.functions.text import base64_text
 
 
+# File names by their ending, in either case.
+IMAGE_NAMES = "*.{%s}" % ",".join(
+    "".join(f"[{c}{c.upper()}]" for c in ending) for ending in ("jpg", "jpeg", "png", "gif", "bmp", "webp"))
+
+
 def image_scan(spark: SparkSession, paths: str | list[str],
-               glob: str = "*.{jpg,jpeg,png,gif,bmp,webp}") -> DataFrame:
+               glob: str = IMAGE_NAMES) -> DataFrame:
     """Image files under ``paths`` with ``size_bytes`` and one-line ``content_b64``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(paths))

@@ -57,15 +57,8 @@ def file_inventory(files: DataFrame) -> DataFrame:
 
 @F.pandas_udf(BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
-    """Decompress gzip members; content that is not gzip stays null."""
-    def one(b):
-        if b is None:
-            return None
-        try:
-            return gzip.decompress(b)
-        except (OSError, EOFError):
-            return None
-    return content.map(one)
+    """Decompress gzip members; damaged or cut-off content fails the job rather than losing its records."""
+    return content.map(lambda b: None if b is None else gzip.decompress(b))
 
 
 def file_text(files: DataFrame) -> DataFrame:
