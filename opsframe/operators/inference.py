@@ -285,8 +285,9 @@ def site_summary(images: DataFrame, tasks: DataFrame, responses: DataFrame) -> D
     join is one row to one row and a site holding a large share of the
     captures only makes its final aggregate larger, never a join key hot.
     """
-    imgs = distinct_images(images, ["group_id", "task", "path", "content"]).select(
-        "image_id", "group_id", "task", F.length("content").alias("size"),
+    sized = images.withColumn("size", F.length("content"))  # bytes are read, but not shuffled
+    imgs = distinct_images(sized, ["group_id", "task", "path", "size"]).select(
+        "image_id", "group_id", "task", "size",
         F.when(F.col("path").rlike(SITE_PATTERN),
                F.regexp_extract("path", SITE_PATTERN, 1)).alias("site"))
     per_site = (imgs.groupBy("site")
