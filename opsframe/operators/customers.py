@@ -201,3 +201,49 @@ def country_variants(table: DataFrame) -> DataFrame:
                 F.sum("n").alias("values")))
     return out.where(F.size("spellings") > 1).select(
         "country_key", "spellings", F.col("values").cast("bigint").alias("values"))
+
+
+def _standing_changes(table: DataFrame, valid: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Every state a row was put into while it existed, with ``del_seq``, the request that removed the row.
+
+    One side of each join holds one row per id, so an id hit by very many requests can be split.
+    """
+    born = (table.select("id", F.lit(_BEFORE_ANY_REQUEST).alias("seq"), F.struct(*FIELDS).alias("state"))
+            .unionByName(inserts.select("id", "seq", F.struct(*FIELDS).alias("state"))))
+    later = (valid.where(F.col("method").isin("PUT", "DELETE"))
+             .select("id", "seq", "method", F.struct(*FIELDS).alias("state"))
+             .join(born.select("id", F.col("seq").alias("born_seq")), "id")
+             .where(F.col("seq") > F.col("born_seq")))
+    removed = later.where(F.col("method") == "DELETE").groupBy("id").agg(F.min("seq").alias("del_seq"))
+    states = born.unionByName(later.where(F.col("method") == "PUT").select("id", "seq", "state"))
+    return (states.join(removed, "id", "left")
+            .where(F.col("del_seq").isNull() | (F.col("seq") < F.col("del_seq"))))
+
+
+def versions(table: DataFrame, valid: DataFrame, high_water_mark: int, block: int = 1_000_000) -> DataFrame:
+    """Every version of every row: its fields, the request that made it and the one that ended it.
+
+    An update that changes nothing makes no version. The history of an id is cut into blocks of ``block``
+    consecutive ``seq`` values; blocks pass on their last state, first request and number of versions, so no task
+    sorts more than one block of an id.
+    """
+    states = (_standing_changes(table, valid, inserted_rows(valid, high_water_mark))
+              .withColumn("_block", F.floor(F.col("seq") / F.lit(block))))
+    blocks = Window.partitionBy("id").orderBy("_block")
+    within = Window.partitionBy("id", "_block").orderBy("seq")
+
+    last = states.groupBy("id", "_block").agg(F.max_by("state", "seq").alias("_last"))
+    carried = last.select("id", "_block", F.lag("_last").over(blocks).alias("_carried"))
+    before = F.coalesce(F.lag("state").over(within), F.col("_carried"))
+    changed = (states.join(carried, ["id", "_block"]).withColumn("_before", before)
+               .where(~F.col("state").eqNullSafe(F.col("_before"))).drop("_before", "_carried"))
+
+    sizes = changed.groupBy("id", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first"))
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("id", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                           F.lead("_first").over(blocks).alias("_next"))
+    made_by = F.when(F.col("seq") != _BEFORE_ANY_REQUEST, F.col("seq"))
+    return changed.join(offsets, ["id", "_block"]).select(
+        "id", (F.row_number().over(within) + F.col("_offset")).cast("bigint").alias("version"), "state.*",
+        made_by.alias("from_seq"),
+        F.coalesce(F.lead("seq").over(within), F.col("_next"), F.col("del_seq")).alias("to_seq"))

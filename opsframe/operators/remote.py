@@ -47,19 +47,32 @@ class TokenCache:
         return self.token, int(round((time.perf_counter() - start) * 1000))
 
 
+@dataclass(frozen=True)
+class Login:
+    """What a login returns: the token, how long it lives, and the host to query if the service names one."""
+
+    token: str
+    lifetime_s: float
+    instance_url: str | None
+
+
 @dataclass(frozen=True)
 class ClientCredentials:
-    """OAuth client-credentials grant; the token lives ``lifetime_s`` seconds."""
+    """OAuth login as a client, or as a user when ``username`` is given; the token lives ``lifetime_s`` seconds."""
 
     token_url: str
     client_id: str
     client_secret: str
     scope: str | None = None
     lifetime_s: float = 3600.0
+    username: str | None = None
+    password: str | None = None
 
-    def fetch(self, transport) -> tuple[str, float]:
+    def login(self, transport) -> Login:
         form = {"grant_type": "client_credentials", "client_id": self.client_id,
                 "client_secret": self.client_secret}
+        if self.username is not None:
+            form |= {"grant_type": "password", "username": self.username, "password": self.password or ""}
         if self.scope:
             form["scope"] = self.scope
         reply = transport.send("POST", self.token_url,
@@ -67,7 +80,12 @@ class ClientCredentials:
                                urllib.parse.urlencode(form).encode())
         if reply.status != 200 or not reply.body:
             raise RuntimeError(f"token request failed: {reply.status} {reply.error}")
-        return json.loads(reply.body)["access_token"], self.lifetime_s
+        answer = json.loads(reply.body)
+        return Login(answer["access_token"], self.lifetime_s, answer.get("instance_url"))
+
+    def fetch(self, transport) -> tuple[str, float]:
+        login = self.login(transport)
+        return login.token, login.lifetime_s
 
 
 _FETCH_SCHEMA = "status int, body string, error string, latency_ms bigint"

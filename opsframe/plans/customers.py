@@ -179,3 +179,10 @@ def customer_names_distinct_approx(spark: SparkSession, root: str,
 def customer_country_variants(spark: SparkSession, root: str) -> DataFrame:
     """Countries stored under more than one spelling (case, blanks, tabs)."""
     return C.country_variants(_customers(spark, root))
+
+
+def customer_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every customer, so the table can be read as it stood after any request."""
+    customers = _customers(spark, root)
+    valid = C.valid_requests(_requests(spark, root)).checkpoint()
+    return C.versions(customers, valid, C.high_water_mark(customers))

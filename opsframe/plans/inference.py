@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.operators import inference as I
+from opsframe.operators import labels as L
 from opsframe.session import job_output_dir
 from opsframe.sources.files import write_parquet
 from opsframe.sources.tables import read_table
@@ -109,3 +110,23 @@ def request_retry_summary(spark: SparkSession, root: str) -> DataFrame:
 def site_inspection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per capture site: captures, images, empty images, answered and pending groups."""
     return I.site_summary(_images(spark, root), _tasks(spark, root), _responses(spark, root))
+
+
+def model_answer_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The label of every part judged by each request's latest answer."""
+    answers = L.chosen_answers(read_table(spark, root, "model_calls"), ["request_key"])
+    labels = L.label_answers(answers, read_table(spark, root, "label_rules"))
+    return labels.select("request_key", "part", "label", "call_id", "group_id", "task")
+
+
+def inspection_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Capture groups per site, task, part and label, from each group's latest answer."""
+    answers = L.chosen_answers(read_table(spark, root, "model_calls"), ["group_id", "task"])
+    labels = L.label_answers(answers, read_table(spark, root, "label_rules"))
+    return L.findings_per_site(labels, _images(spark, root), I.SITE_PATTERN)
+
+
+def prompt_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How labels of the same captures change when a request is sent again with other prompts."""
+    answers = L.chosen_answers(read_table(spark, root, "model_calls"), ["request_key"])
+    return L.label_changes(L.label_answers(answers, read_table(spark, root, "label_rules")))

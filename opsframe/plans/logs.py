@@ -187,6 +187,11 @@ def log_scan_files(spark: SparkSession, root: str) -> DataFrame:
     return LF.scan_log_files(_files(spark, root))
 
 
+def log_files_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's whole log from its files, with the gap between rotated segment and current file."""
+    return LF.run_files(_files(spark, root))
+
+
 def distinct_runs_per_job_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate number of runs per job (HyperLogLog++)."""
     return (_records(spark, root).groupBy("job")

@@ -21,6 +21,7 @@ from opsframe.operators.remote import (ClientCredentials, ModelEndpoint, answer_
                                        call_model, http_fetch, request_key)
 from opsframe.session import job_output_dir
 from opsframe.sources import rest
+from opsframe.sources.files import write_parquet
 from opsframe.sources.http import UrllibTransport
 from opsframe.sources.logfiles import write_run_files
 from opsframe.sources.tables import read_table
@@ -28,7 +29,6 @@ from opsframe.sources.tables import read_table
 MODEL_SERVICE = "vision-gateway"
 QUERY_SERVICE = "crm-rest"
 ACCOUNT_QUERY = "SELECT Id, Name FROM Account"
-MAX_ACCOUNTS = 1000
 
 
 def service_health_probe(spark: SparkSession, root: str, transport=None,
@@ -42,11 +42,9 @@ def service_health_probe(spark: SparkSession, root: str, transport=None,
 
 
 def _accounts(spark: SparkSession, root: str, service: str) -> list:
-    rows = (read_table(spark, root, "service_accounts").where(F.col("service") == service)
-            .orderBy("account_id").limit(MAX_ACCOUNTS + 1).collect())
-    if len(rows) > MAX_ACCOUNTS:
-        raise ValueError(f"more than {MAX_ACCOUNTS} accounts for {service}")
-    return rows
+    """The accounts configured for one service; every task that calls the service needs them."""
+    return (read_table(spark, root, "service_accounts").where(F.col("service") == service)
+            .orderBy("account_id").collect())
 
 
 def _login(row, token_path: str) -> ClientCredentials | None:
@@ -91,6 +89,24 @@ def rest_account_query(spark: SparkSession, root: str, transport_spec: str | Non
     return out
 
 
+def account_login_extract(spark: SparkSession, login: ClientCredentials, out: str | None = None,
+                          transport_spec: str | None = None, transport_options: dict | None = None,
+                          key_ranges: list | None = None, query: str = ACCOUNT_QUERY) -> DataFrame:
+    """Log in, run the account query at the host that the login names and save all pages as Parquet.
+
+    Each of ``key_ranges`` (``[low, high]`` pairs of ids) is read by a task of its own.
+    """
+    out = out or job_output_dir(spark, "account_login_extract")
+    rest.register(spark)
+    options = {"query": query, "token_url": login.token_url, "client_id": login.client_id,
+               "client_secret": login.client_secret, "username": login.username, "password": login.password,
+               "key_ranges": json.dumps(key_ranges or [[None, None]]), "transport": transport_spec,
+               "transport_options": json.dumps(transport_options or {})}
+    given = {name: value for name, value in options.items() if value is not None}
+    write_parquet(spark.read.format("rest_query").options(**given).load(), out)
+    return spark.read.parquet(out)
+
+
 def model_endpoints(spark: SparkSession, root: str,
                     token_path: str = "/oauth2/token") -> list[ModelEndpoint]:
     """Endpoints of the model service accounts that have credentials."""

@@ -14,6 +14,9 @@ reaches single jobs and runs.
 from __future__ import annotations
 
 import gzip
+import re
+import zlib
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +30,29 @@ RECORD_START = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \| [A-Z]+
 RECORD_PATTERN = (r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) \| "
                   r"([A-Z]+) \| (.*)\z")
 
+
+@dataclass(frozen=True)
+class LineLayout:
+    """How a record starts in a log file: its time, then separator, level and separator.
+
+    ``time_pattern`` is the regular expression of a time written in ``time_format``.
+    """
+
+    separator: str = " | "
+    time_format: str = "yyyy-MM-dd HH:mm:ss"
+    time_pattern: str = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+    @property
+    def start(self) -> str:
+        """Pattern of a record's start, time and level being groups 1 and 2."""
+        sep = re.sub(r"([^\w ])", r"\\\1", self.separator)
+        return rf"({self.time_pattern}){sep}([A-Z]+){sep}"
+
+
+# The layout of Python's logging with "%(asctime)s - %(levelname)s - %(message)s".
+DASHED_LINES = LineLayout(" - ", "yyyy-MM-dd HH:mm:ss,SSS",
+                          r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}")
+
 KIND_ORDER = {"rotated": 0, "current": 1, "archived": 1, "other": 2}
 
 
@@ -61,6 +87,17 @@ def gunzip(content: pd.Series) -> pd.Series:
     return content.map(lambda b: None if b is None else gzip.decompress(b))
 
 
+@F.pandas_udf(BinaryType())
+def gunzip_or_null(content: pd.Series) -> pd.Series:
+    """Decompress gzip members; content that can't be read to its end becomes null."""
+    def read(data):
+        try:
+            return None if data is None else gzip.decompress(data)
+        except (OSError, EOFError, zlib.error):
+            return None
+    return content.map(read)
+
+
 def file_text(files: DataFrame) -> DataFrame:
     """Add ``text``: file content as UTF-8, gzip content decompressed first.
 
@@ -147,3 +184,67 @@ def write_run_files(lines: DataFrame, out: str, compression: str | None = None)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(out)
+
+
+def text_records(texts: DataFrame, layout: LineLayout = LineLayout()) -> DataFrame:
+    """Split each row's ``text`` into ``record_no``, ``ts``, ``level`` and ``message``; other columns are kept.
+
+    Lines that don't start a record belong to the message before them. What stands before the first record becomes
+    record 0, without time and level.
+    """
+    body = F.regexp_replace("text", r"\n\z", "")
+    first = F.when(F.col("_body").rlike("^" + layout.start), 1).otherwise(0)
+    keep = [c for c in texts.columns if c != "text"]
+    pieces = (texts.where(F.length("text") > 0).withColumn("_body", body)
+              .select(*keep, first.alias("_first"), F.posexplode(F.split("_body", rf"\n(?={layout.start})"))))
+    pattern = rf"(?s)^{layout.start}(.*)\z"
+    is_record = F.col("record_no") > 0
+    time = F.try_to_timestamp(F.regexp_extract("col", pattern, 1), F.lit(layout.time_format)).cast("timestamp_ntz")
+    return (pieces.withColumn("record_no", (F.col("pos") + F.col("_first")).cast("bigint"))
+            .select(*keep, "record_no", F.when(is_record, time).alias("ts"),
+                    F.when(is_record, F.regexp_extract("col", pattern, 2)).alias("level"),
+                    F.when(is_record, F.regexp_extract("col", pattern, 3)).otherwise(F.col("col")).alias("message")))
+
+
+def read_run_texts(spark: SparkSession, path: str, layout: LineLayout = LineLayout()) -> DataFrame:
+    """Records of the log files under ``<path>/job=<job>/run_ts=<time>/``, one file per run."""
+    files = (spark.read.schema("text string, job string, run_ts timestamp_ntz")
+             .text(path, wholetext=True))
+    return text_records(files, layout)
+
+
+def run_files(files: DataFrame) -> DataFrame:
+    """Each run's log put together again from its rotated, archived and current file.
+
+    ``damaged`` counts gzip files that can't be read to their end; they add no text. ``gap_s`` is the time between
+    the last record of the rotated segment and the first of the current file. A run has at most three files, so
+    grouping them gathers no more than the run's own text.
+    """
+    named = (files.select("path", "content", F.regexp_extract("path", PATH_PATTERN, 3).alias("suffix"),
+                          *path_fields()).where(F.col("run_ts").isNotNull()))
+    is_gz = F.col("suffix") != ""
+    data = F.coalesce(gunzip_or_null(F.when(is_gz, F.col("content"))), F.when(~is_gz, F.col("content")))
+    texts = named.withColumn("text", F.make_valid_utf8(data.cast("string"))).drop("content")
+
+    start = LineLayout().start
+    rotated, current = F.col("suffix") == ".1.gz", F.col("suffix") == ""
+
+    def seconds(found):
+        return F.unix_seconds(F.try_to_timestamp(found, F.lit(LineLayout().time_format)))
+
+    last_time = seconds(F.regexp_extract("text", rf"(?s)^(?:.*\n)?{start}", 1))
+    first_time = seconds(F.regexp_extract("text", rf"(?:^|\n){start}", 1))
+    rank = F.when(rotated, 0).when(is_gz, 1).otherwise(2)
+    runs = texts.groupBy("job_dir", "run_ts").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(is_gz & F.col("text").isNull()).alias("damaged"),
+        F.array_sort(F.collect_list(F.when(F.col("text").isNotNull(), F.struct(rank.alias("rank"), "text")))).alias("_t"),
+        (F.max(F.when(current, first_time)) - F.max(F.when(rotated, last_time))).alias("gap_s"),
+        (F.bool_or(rotated) & ~F.bool_or(current)).alias("current_missing"))
+
+    def ended(part, i):
+        unfinished = (i < F.size("_t") - 1) & (part["text"] != "") & ~part["text"].endswith("\n")
+        return F.when(unfinished, F.concat(part["text"], F.lit("\n"))).otherwise(part["text"])
+
+    return runs.select("job_dir", "run_ts", "files", "damaged",
+                       F.array_join(F.transform("_t", ended), "").alias("text"), "gap_s", "current_missing")

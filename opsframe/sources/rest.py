@@ -9,17 +9,20 @@ objects are read by several tasks at once.
 
 Options:
 
-* ``instance_url`` and ``query`` (a ``SELECT`` without ``WHERE``);
+* ``query`` (a ``SELECT`` without ``WHERE``) and ``instance_url``, which may be left
+  out when the login names the host to query; the host it names comes first;
 * ``key_field`` (default ``Id``) and ``key_ranges``, a JSON list of
   ``[low, high]`` pairs, ``null`` for an open end; one partition each;
-* ``token``, or ``token_url`` with ``client_id`` and ``client_secret``;
+* ``token``, or ``token_url`` with ``client_id`` and ``client_secret``, and with
+  ``username`` and ``password`` to log in as a user;
 * ``transport`` (``"module:factory"``) and ``transport_options`` (JSON);
-* ``version`` (default ``v59.0``) and ``max_pages`` (default 100000);
+* ``version`` (default ``v59.0``);
 * ``filter_pushdown`` (default false): move comparisons of the key field
   with strings into the query (needs ``spark.sql.python.filterPushdown.enabled``).
 
 Record fields are read under exactly the schema's names; missing fields are
-null and extra fields are ignored. A page that is not a 200 reply fails the
+null and extra fields are ignored. The number of pages has no limit. A page that
+is not a 200 reply, or one that names a page read before as the next, fails the
 task, so Spark retries it and a failed extract never looks complete.
 """
 
@@ -86,18 +89,23 @@ class RestQueryReader(DataSourceReader):
     def read(self, partition) -> Iterator[tuple]:
         opts = self.options
         transport = load_transport(opts.get("transport"), opts.get("transport_options"))
-        token = opts.get("token")
+        token, base = opts.get("token"), opts.get("instance_url")
         if not token:
-            creds = ClientCredentials(opts["token_url"], opts["client_id"],
-                                      opts["client_secret"])
-            token, _ = creds.fetch(transport)
+            login = ClientCredentials(opts["token_url"], opts["client_id"], opts["client_secret"],
+                                      username=opts.get("username"),
+                                      password=opts.get("password")).login(transport)
+            token, base = login.token, login.instance_url or base
+        if not base:
+            raise ValueError("neither the login nor instance_url names the host to query")
         low, high = json.loads(partition.value)
-        base = opts["instance_url"].rstrip("/")
+        base = base.rstrip("/")
         query = ranged_query(opts["query"], opts.get("key_field", "Id"), low, high, self.pushed)
         url = (f"{base}/services/data/{opts.get('version', 'v59.0')}/query?"
                + urllib.parse.urlencode({"q": query}))
         headers = {"Authorization": f"Bearer {token}"}
-        for _ in range(int(opts.get("max_pages", "100000"))):
+        seen = set()
+        while url not in seen:
+            seen.add(url)
             reply = transport.send("GET", url, headers)
             if reply.status != 200 or reply.body is None:
                 raise RuntimeError(f"query page failed: {reply.status} {reply.error}")
@@ -109,7 +117,7 @@ class RestQueryReader(DataSourceReader):
             if page.get("done", True) or not nxt:
                 return
             url = base + nxt
-        raise RuntimeError("query did not finish within max_pages pages")
+        raise RuntimeError(f"the next page was read before: {url}")
 
 
 class PushdownRestQueryReader(RestQueryReader):
