@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.requests import ModelConfig, request_json
 from opsframe.functions.text import base64_text
-from opsframe.session import broadcast_if_small
 
 # Lifetime of an access token when the account does not state one.
 DEFAULT_TOKEN_TTL_S = 3600
@@ -51,12 +50,12 @@ def assign_prompts(images: DataFrame, tasks: DataFrame,
                    columns: list[str] | None = None) -> DataFrame:
     """Images joined to the prompts of their task; unmatched images drop out.
 
-    The task table is broadcast only after its size has been checked, and
+    The planner broadcasts the task table while its bytes allow it, and
     unmatched images go before repeated rows are removed, so they never reach
     the shuffle. Prompts are attached last and are not shuffled.
     """
     cols = columns or IMAGE_COLUMNS
-    tasks = broadcast_if_small(tasks.select(*TASK_COLUMNS))
+    tasks = tasks.select(*TASK_COLUMNS)
     matched = images.select(*[c for c in cols if c != "task"], "task").join(
         tasks.select("task"), "task", "left_semi").distinct()
     return matched.join(tasks, "task")
@@ -65,7 +64,7 @@ def assign_prompts(images: DataFrame, tasks: DataFrame,
 def unmatched_images(images: DataFrame, tasks: DataFrame) -> DataFrame:
     """Images whose task is null ('no_task') or names no task ('unknown_task')."""
     left = distinct_images(images, ["group_id", "task"]).join(
-        broadcast_if_small(tasks.select("task")), "task", "left_anti")
+        tasks.select("task"), "task", "left_anti")
     reason = F.when(F.col("task").isNull(), "no_task").otherwise("unknown_task")
     return left.select("image_id", "group_id", "task", reason.alias("reason"))
 
@@ -91,7 +90,7 @@ def multi_image_requests(images: DataFrame, tasks: DataFrame,
     grouped = (matched.groupBy("group_id", "task")
                .agg(F.array_sort(F.collect_list(F.struct(
                    "pos", "image_id", base64_text(F.col("content")).alias("b64")))).alias("imgs")))
-    with_prompts = grouped.join(broadcast_if_small(tasks.select(*TASK_COLUMNS)), "task")
+    with_prompts = grouped.join(tasks.select(*TASK_COLUMNS), "task")
     b64 = F.transform("imgs", lambda x: x["b64"])
     return with_prompts.select(
         "group_id", "task", F.size("imgs").cast("int").alias("image_count"),
@@ -102,7 +101,7 @@ def multi_image_requests(images: DataFrame, tasks: DataFrame,
 def group_integrity(images: DataFrame, tasks: DataFrame) -> DataFrame:
     """Capture groups that are not a complete, ordered set of their task's size."""
     imgs = distinct_images(images, ["group_id", "pos", "task"]).join(
-        broadcast_if_small(tasks.select("task", "images_per_request")), "task", "left")
+        tasks.select("task", "images_per_request"), "task", "left")
     g = (imgs.groupBy("group_id")
          .agg(F.count(F.lit(1)).alias("images"),
               F.count_if(F.col("images_per_request").isNull()).alias("unmatched"),
@@ -234,7 +233,7 @@ def token_acquisitions(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     spark = responses.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism)
-    lifetimes = broadcast_if_small(accounts.select("account_id", "token_ttl_s"))
+    lifetimes = accounts.select("account_id", "token_ttl_s")
     calls = (distinct_responses(responses, "account_id", "sent_at")
              .join(lifetimes, "account_id", "left")
              .withColumn("token_ttl_s", F.coalesce("token_ttl_s", F.lit(DEFAULT_TOKEN_TTL_S)))
@@ -294,7 +293,7 @@ def site_summary(images: DataFrame, tasks: DataFrame, responses: DataFrame) -> D
                 .agg(F.count_distinct("group_id").alias("groups"),
                      F.count(F.lit(1)).alias("images"),
                      F.count_if(F.col("size") == 0).alias("empty_images")))
-    matched = imgs.join(broadcast_if_small(tasks.select("task")), "task")
+    matched = imgs.join(tasks.select("task"), "task")
     work = matched.select("site", "group_id", "task").distinct()
     tried = (distinct_responses(responses, "group_id", "task", "status", "latency_ms").groupBy("group_id", "task")
              .agg(F.count(F.lit(1)).alias("attempts"),

@@ -29,14 +29,24 @@ def cut_segments(chars: np.ndarray, nbytes: np.ndarray, max_bytes: int,
     the last line.
     """
     seg = np.empty(len(chars), dtype=np.int32)
+    # Bytes before a line plus its characters rise from line to line, so a binary search finds each cut.
+    before = np.concatenate([[0], np.cumsum(nbytes, dtype=np.int64)])
+    reach = before[:-1] + chars
+    starts = np.flatnonzero(new_run) if new_run is not None else np.empty(0, dtype=np.int64)
+    bounds = np.unique(np.concatenate([[0], starts, [len(chars)]]))
     current, size = state
-    for i in range(len(chars)):
-        if new_run is not None and new_run[i]:
+    for first, end in zip(bounds[:-1], bounds[1:]):
+        if new_run is not None and new_run[first]:
             current, size = 0, 0
-        elif size > 0 and size + int(chars[i]) >= max_bytes:
-            current, size = current + 1, 0
-        seg[i] = current
-        size += int(nbytes[i])
+        base, open_from = before[first] - size, first
+        search_from = first if size > 0 else first + 1  # an empty segment takes any line
+        while True:
+            cut = search_from + np.searchsorted(reach[search_from:end], max_bytes + base)
+            seg[open_from:cut] = current
+            if cut >= end:
+                break
+            current, base, open_from, search_from = current + 1, before[cut], cut, cut + 1
+        size = int(before[end] - base)
     return seg, (current, size)
 
 

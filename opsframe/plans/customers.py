@@ -8,6 +8,8 @@ after the row holding the highest id was deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,36 +99,46 @@ def apply_request_batch(table: SnapshotTable, requests: DataFrame,
     Requests at or below the table's last applied ``seq`` were applied before
     (or arrived too late to be applied in order) and are skipped, so replaying
     a batch changes nothing; they are kept in ``<quarantine_path>_skipped``.
-    Invalid requests are written to ``quarantine_path``. Returns the committed
-    version.
+    Invalid requests are written to ``quarantine_path``, by default a folder
+    beside the table's snapshots. Both are read with :func:`requests_apart`.
+    Returns the committed version.
     """
     meta = table.meta()
     last_seq = meta.get("last_seq")
+    quarantine_path = quarantine_path or f"{table.path}/_quarantine"
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     if last_seq is not None:
-        if quarantine_path:
-            # Repeats of applied requests, or requests arriving after later
-            # ones were applied: kept for inspection, never applied.
-            skipped = (requests.where(F.col("seq") <= F.lit(last_seq))
-                       .withColumn("errors", F.array(F.lit("seq_already_applied"))))
-            write_parquet(skipped, f"{quarantine_path}_skipped", mode="append")
+        # Repeats of applied requests, or requests arriving after later
+        # ones were applied: kept for inspection, never applied.
+        skipped = (requests.where(F.col("seq") <= F.lit(last_seq))
+                   .withColumn("errors", F.array(F.lit("seq_already_applied"))))
+        write_parquet(skipped, f"{quarantine_path}_skipped/attempt={attempt}")
         requests = requests.where(F.col("seq") > F.lit(last_seq))
     # Validated once and checkpointed to the shared folder: the quarantine,
     # the id numbering and the replay all read it.
     checked = C.checked_requests(requests).checkpoint()
-    if quarantine_path:
-        write_parquet(checked.where(~F.col("valid")).drop("valid"), quarantine_path, mode="append")
+    write_parquet(checked.where(~F.col("valid")).drop("valid"), f"{quarantine_path}/attempt={attempt}")
     hwm = meta.get("high_water_mark") or 0
     stats = checked.agg(F.count_if((F.col("method") == "POST") & F.col("valid")).alias("posts"),
                         F.max("seq").alias("max_seq")).first()
     new_table = C.apply_requests(table.read(), requests, hwm, checked)
     seqs = [x for x in (last_seq, stats["max_seq"]) if x is not None]
     new_meta = {"high_water_mark": hwm + (stats["posts"] or 0),
-                "last_seq": max(seqs) if seqs else None}
+                "last_seq": max(seqs) if seqs else None, "attempt": attempt}
     if batch_id is not None:
         new_meta["last_batch_id"] = batch_id
     return table.commit(new_table, meta=new_meta, sort_by=["id"])
 
 
+def requests_apart(table: SnapshotTable, path: str) -> DataFrame:
+    """Requests that published batches set apart under ``path``.
+
+    A batch that failed before it was published is applied again, so what its failed attempt wrote does not count.
+    """
+    published = table.history().select(F.get_json_object("meta", "$.attempt").alias("attempt"))
+    return table.spark.read.parquet(path).join(published, "attempt", "left_semi").drop("attempt")
+
+
 def customer_apply_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the whole request log to the snapshot as if run one at a time."""
     out = out or job_output_dir(spark, "customer_apply_requests")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC wall-clock semantics for the
 # zone-less timestamps of the operational tables, and adaptive execution so
@@ -52,16 +52,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/opsframe/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows. Larger inputs are returned
-    unchanged, so the planner falls back to a shuffled join.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -8,10 +8,9 @@ dies half-way leaves the published table untouched. Each commit records small
 metadata such as an id high-water mark or the last streaming batch applied.
 One writer per table is assumed.
 
-A long-running writer (a stream committing every micro-batch) would leave one
-folder per batch behind. A table object therefore removes superseded
-snapshot folders that it wrote itself during its lifetime, keeping the newest
-``keep_versions``; folders written by earlier runs are never touched.
+A long-running writer (a stream committing every micro-batch) leaves one folder
+per batch behind. ``remove_superseded`` deletes old ones on request, when no
+reader holds them any more, and only those that the same table object wrote.
 """
 
 from __future__ import annotations
@@ -29,11 +28,10 @@ _LOG_SCHEMA = "version bigint, folder string, committed_at string, meta string"
 class SnapshotTable:
     """A keyed table stored as versioned Parquet snapshots under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keep_versions: int = 2):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
-        self.keep_versions = max(1, keep_versions)
         self._latest: dict | None = None
         self._written: list[str] = []
 
@@ -98,12 +96,16 @@ class SnapshotTable:
          .write.mode("append").json(self.log_path))
         self._latest = {"version": version, "folder": folder, "meta": meta or {}}
         self._written.append(folder)
-        self._drop_superseded()
         return version
 
-    def _drop_superseded(self) -> None:
-        """Remove folders this object wrote that are older than the kept versions."""
-        while len(self._written) > self.keep_versions:
+    def history(self) -> DataFrame:
+        """All published versions: version, folder, committed_at and meta (JSON)."""
+        log = self._log()
+        return self.spark.createDataFrame([], _LOG_SCHEMA) if log is None else log
+
+    def remove_superseded(self, keep: int) -> None:
+        """Remove folders this object wrote, but for its newest ``keep`` (at least one)."""
+        while len(self._written) > max(1, keep):
             folder = self._written.pop(0)
             jvm = self.spark.sparkContext._jvm
             target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")

@@ -92,6 +92,25 @@ def test_requests_at_or_below_the_applied_seq_are_kept_aside(spark, data_dir, tm
         "seq").distinct().count()
 
 
+def test_a_batch_that_failed_sets_requests_apart_once(spark, data_dir, tmp_path, monkeypatch):
+    from opsframe.plans.customers import apply_request_batch, create_table, invalid_requests, requests_apart
+    from opsframe.sources.snapshots import SnapshotTable
+    src = f"{data_dir}/sf0.01"
+    requests = spark.read.parquet(f"{src}/customer_requests.parquet")
+    table = SnapshotTable(spark, str(tmp_path / "t"))
+    create_table(table, spark.read.parquet(f"{src}/customers.parquet"))
+
+    def lost(*args, **kwargs):
+        raise OSError("lost before the commit")
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "commit", lost)
+        with pytest.raises(OSError):
+            apply_request_batch(table, requests)
+    apply_request_batch(table, requests)
+    apart = sorted(r.seq for r in requests_apart(table, f"{table.path}/_quarantine").collect())
+    assert apart and apart == sorted(r.seq for r in invalid_requests(requests).collect())
+
+
 def test_snapshot_table_removes_only_its_own_superseded_folders(spark, tmp_path):
     from opsframe.sources.snapshots import SnapshotTable
     path = str(tmp_path / "t")
@@ -99,9 +118,11 @@ def test_snapshot_table_removes_only_its_own_superseded_folders(spark, tmp_path)
     first = SnapshotTable(spark, path)
     first.commit(df)
     older = first.latest_commit()["folder"]
-    table = SnapshotTable(spark, path, keep_versions=2)
+    table = SnapshotTable(spark, path)
     for _ in range(4):
         table.commit(df)
+    assert len([p for p in (tmp_path / "t").iterdir() if p.name.startswith("v")]) == 5  # nothing goes unasked
+    table.remove_superseded(keep=2)
     folders = sorted(p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("v"))
     assert older in folders  # written by another run: kept
     assert len(folders) == 3 and table.latest_commit()["version"] == 5
