@@ -1,8 +1,8 @@
 """License notices in texts, found by how well a template compresses them.
 
-A block of text that compresses much better with a license's wording as the
-dictionary probably is that notice. The best templates are then compared word by
-word, since a single word or number can make it another license.
+Words around a cue that compress much better with a license's wording as the
+dictionary probably are that notice. Templates are compared with them word by word
+in that order, since a single word or number can make it another license.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from difflib import SequenceMatcher
+from itertools import count
 
 import pyarrow as pa
 import zstandard
@@ -71,9 +71,13 @@ WORD = re.compile(r"\w+(?:\.\d+)*")
 DECIDING = frozenset(
     "mit apache gnu gpl lgpl agpl general lesser affero mozilla bsd isc unlicense cc by sa nc nd attribution "
     "sharealike noncommercial noderivatives not".split())
-# Share of a template's words that may differ otherwise, and templates compared by wording.
+# Share of a template's words that may differ otherwise.
 MAX_DIFFERENT = 0.15
-COMPARED = 25
+
+
+def price(word: str) -> float:
+    """What a word left out or put in counts as a difference."""
+    return float("inf") if word in DECIDING or any(c.isdigit() for c in word) else 1
 
 
 @dataclass
@@ -82,27 +86,57 @@ class Template:
     text: str
 
     def __post_init__(self) -> None:
-        self.words = WORD.findall(self.text.lower())
+        places = list(WORD.finditer(self.text))
+        self.words = [m[0].lower() for m in places]
+        self.prices = [price(w) for w in self.words]
+        self.limit = MAX_DIFFERENT * len(self.words)
+        # A cue of the text can be any cue of the template, moved by the words that differ.
+        cues = [next(i for i, m in enumerate(places) if m.end() > cue.start()) for cue in CUE.finditer(self.text)]
+        self.before = cues[-1] + int(self.limit)
+        self.after = len(self.words) - cues[0] + int(self.limit)
         data = zstandard.ZstdCompressionDict(self.text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=data)
 
-    def differences(self, block: str) -> list[str] | None:
-        """Words left out (-) or put in (+) where the block follows the template.
+    def possible(self, words: set[str]) -> bool:
+        """Whether a text of these words can follow the template."""
+        return sum(p for w, p in zip(self.words, self.prices) if w not in words) <= self.limit
 
-        None if it is another text, or begins behind the block's first line.
+    def find(self, words: list[str]) -> tuple[int, int, list[str]] | None:
+        """Where words follow the template best: the first one, the one behind the last, and the differences.
+
+        Differences are words left out (-) or put in (+). None if it is another text.
         """
-        words = WORD.findall(block.lower())
-        same = [m for m in SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks() if m.size]
-        if not same or same[0].b >= len(WORD.findall(block.partition("\n")[0])):
+        if not self.possible(set(words)):
             return None
-        put_in = [f"+{w}" for m, after in zip(same, same[1:]) for w in words[m.b + m.size:after.b]]
-        kept = {i for m in same for i in range(m.a, m.a + m.size)}
-        left_out = [f"-{w}" for i, w in enumerate(self.words) if i not in kept]
-        found = left_out + put_in
-        if len(found) > MAX_DIFFERENT * len(self.words) or any(
-                w[1:] in DECIDING or any(c.isdigit() for c in w) for w in found):
+        best = None
+        # For each beginning of the template, the cheapest way to end it at a word: price, first, end, differences.
+        row = [(0, 0, 0, ())]
+        for w, p in zip(self.words, self.prices):
+            row.append((row[-1][0] + p, 0, 0, (row[-1][3], f"-{w}")))
+        for at, word in enumerate(words, 1):
+            above, row, put_in = row, [(0, at, at, ())], price(word)
+            for i, (w, p) in enumerate(zip(self.words, self.prices)):
+                cell = row[i][0] + p, *row[i][1:3], (row[i][3], f"-{w}")
+                if above[i + 1][0] + put_in < cell[0]:
+                    cell = above[i + 1][0] + put_in, *above[i + 1][1:3], (above[i + 1][3], f"+{word}")
+                if w == word and above[i][0] <= cell[0]:
+                    cell = above[i][0], above[i][1], at, above[i][3]
+                row.append(cell)
+            if row[-1][0] <= self.limit and (best is None or row[-1][0] < best[0]):
+                best = row[-1]
+        if best is None:
             return None
-        return found
+        _, first, end, rest = best
+        found = []
+        while rest:
+            rest, difference = rest
+            found.append(difference)
+        return first, end, sorted(reversed(found), key=lambda d: d[0] == "+")
+
+    def differences(self, text: str) -> list[str] | None:
+        """Words left out (-) or put in (+) where the text follows the template; None if it is another text."""
+        found = self.find(WORD.findall(text.lower()))
+        return found and found[2]
 
 
 def templates() -> list[Template]:
@@ -111,36 +145,61 @@ def templates() -> list[Template]:
     return notices + [Template(license, text) for license, text in PARAGRAPHS.items()]
 
 
+def words_around(text: str, place: int, lowest: int, before: int, after: int) -> tuple[list[re.Match], int]:
+    """Words around a place, none from before ``lowest``, and which of them is there."""
+    for doubled in count():
+        start = max(lowest, place - (16 * before << doubled))
+        words, at = [], None
+        for word in WORD.finditer(text, start):
+            if at is None and word.end() > place:
+                at = len(words)
+            if at is not None and len(words) >= at + after:
+                break
+            words.append(word)
+        if start == lowest:
+            return words, at
+        if at > before:  # the first word can be cut
+            return words[1:], at - 1
+
+
 def notices(text: str, known: list[Template]) -> list[dict]:
     """The license notices of a text, with their place and wording differences."""
     plain = zstandard.ZstdCompressor(level=3)
-    found, at = [], 0
+    before, after = max(t.before for t in known), max(t.after for t in known)
+    found, at, behind = [], 0, 0
     while cue := CUE.search(text, at):
-        start = text.rfind("\n", 0, cue.start()) + 1
+        places, here = words_around(text, cue.start(), behind, before, after)
+        words = [m[0].lower() for m in places]
+        near = set(words)
         ranked, sizes = [], {}
         for template in known:
-            # Whole lines, as many as the template is long.
-            end = text.find("\n", max(cue.end(), start + len(template.text)))
-            end = len(text) if end < 0 else end
-            if end not in sizes:
-                block = text[start:end]
-                raw = block.lower().encode()
-                sizes[end] = block, raw, len(plain.compress(raw))
-            block, raw, size = sizes[end]
+            if not template.possible(near):
+                continue
+            # About as many words as the template has.
+            low, high = max(0, here - template.before), min(len(words), here + template.after)
+            if (low, high) not in sizes:
+                raw = text[places[low].start():places[high - 1].end()].lower().encode()
+                sizes[low, high] = raw, len(plain.compress(raw))
+            raw, size = sizes[low, high]
             saved = size - len(template.compressor.compress(raw))
-            ranked.append((saved / len(template.text), saved, block, template))
+            ranked.append((saved / len(template.text), saved, low, high, template))
         # By what each character of the template saves, so that a short notice beside a longer one counts.
         ranked.sort(key=lambda r: r[:2], reverse=True)
-        at = text.find("\n", cue.end())
-        for _, saved, block, template in ranked[:COMPARED]:
-            differences = template.differences(block)
-            if differences is not None:
-                found.append({"license": template.license, "start": start, "end": start + len(block),
-                              "saved_bytes": saved, "differences": differences})
-                at = start + len(block)
-                break
-        if at < 0 or at >= len(text):
-            break
+        at, notice = cue.end(), None
+        for _, saved, low, high, template in ranked:
+            match = template.find(words[low:high])
+            if match and low + match[0] <= here < low + match[1] and (
+                    notice is None or len(match[2]) < len(notice["differences"])):
+                start = text.rfind("\n", 0, places[low + match[0]].start()) + 1
+                end = text.find("\n", places[low + match[1] - 1].end())
+                end = len(text) if end < 0 else end
+                notice = {"license": template.license, "start": start, "end": end,
+                          "saved_bytes": saved, "differences": match[2]}
+                at = behind = end
+                if not match[2]:
+                    break
+        if notice:
+            found.append(notice)
     return found
 
 

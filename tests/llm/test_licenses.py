@@ -1,5 +1,7 @@
 """License notices are told apart by their exact wording."""
 
+import random
+
 from opsframe.llm import licenses
 
 FOUND = {  # texts made up for the test around real notices
@@ -29,6 +31,16 @@ def test_notices(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_notices_inside_long_lines():
+    known = licenses.templates()
+    rng = random.Random(1)
+    words = "the a of river under work terms license software public general stone version house by walks".split()
+    for template in known:  # prose made up for the test
+        before, after = (" ".join(rng.choices(words, k=2000)) for _ in range(2))
+        found = licenses.notices(f"{before}. {template.text} {after}", known)
+        assert [n["license"] for n in found] == [template.license], template.text
+
+
 def test_every_template_confirms_itself():
     for template in licenses.templates():
         assert template.differences(template.text) == []
