@@ -195,7 +195,7 @@ def notices(text: str, known: list[Template]) -> list[dict]:
                 end = len(text) if end < 0 else end
                 notice = {"license": template.license, "start": start, "end": end,
                           "saved_bytes": saved, "differences": match[2]}
-                at = behind = end
+                at = behind = places[low + match[1] - 1].end()
                 if not match[2]:
                     break
         if notice:

@@ -10,6 +10,7 @@ FOUND = {  # texts made up for the test around real notices
     "This work is licensed under the GNU General Public License, version 3.\nmore": ["GPL-3.0"],
     "x\nThis work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
     "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+    "Code: Licensed under the MIT License. Text: Licensed under CC BY 4.0.": ["MIT", "CC-BY-4.0"],
     "(c) 2020 A. Person\n" + licenses.PARAGRAPHS["MIT"].replace(", ", ",\n"): ["MIT"],
     licenses.PARAGRAPHS["GPL-3.0-or-later"].replace("program", "library"): ["GPL-3.0-or-later"],
     "A driving license costs 40 euros, and a fishing license is free.": [],
