@@ -1,10 +1,11 @@
 """Scoring of texts by an n-gram model of the corpus itself.
 
-A word's probability mixes how often it follows the word before it with how
-often it occurs at all. The model is spread over the cluster: documents are
-gathered in blocks, a block asks for the counts and probabilities of its distinct
-words and pairs, and a task answers all blocks for its range of word hashes. Each
-such task holds its pairs as a trie of compact sorted levels.
+A word's probability mixes how often it follows the two words before it, how often
+it follows the last of them and how often it occurs at all. The model is spread over
+the cluster: documents are gathered in blocks, a block asks for the counts and
+probabilities of its distinct words, pairs and triples, and a task answers all blocks
+for its range of hashes. Each such task holds its pairs, or the words that follow its
+pairs, as a trie of compact sorted levels.
 """
 
 from __future__ import annotations
@@ -30,11 +31,16 @@ BLOCK_BYTES = 16 << 20
 SHARD_TOKENS = 1 << 21
 # Pseudo-counts of the overall word frequencies in each context.
 PRIOR = 300.0
+# Pseudo-counts of the probabilities by one word in each context of two.
+PAIR_PRIOR = 30.0
 # Words that make up more than this share of the corpus are frequent: as
-# contexts, their pairs are dealt out by the second word.
+# contexts, their pairs are dealt out by the second word. What follows two of them
+# is dealt out by the third.
 FREQUENT = 1 / 1024
 # The trie tells words apart by this many bits of their hash.
 CODE_BITS = 40
+# Makes one hash of two words' hashes.
+PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Probabilities from 2^-40 to 1 as 16 bits; zero stands for none.
 STEPS_PER_OCTAVE = 65534 / 40
 
@@ -67,6 +73,15 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def _deal(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shards in order, the order that sorts by them, and where each hash comes in it."""
+    shard = _shard(hashes, shards)
+    order = np.argsort(shard, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return shard[order], order, place
+
+
 class Block:
     """Documents as positions in a sorted list of word hashes; the end of a text is a word, too."""
 
@@ -76,7 +91,9 @@ class Block:
         self.words, self.tokens, self.lengths = words, tokens, lengths
         self.in_training = np.repeat(trained, lengths)
         # What stands before the first word is the end of another text.
-        self.before = np.append(np.searchsorted(words, self.END), tokens[:-1])[:len(tokens)]
+        self.end = np.searchsorted(words, self.END)
+        self.before = np.append(self.end, tokens[:-1])[:len(tokens)]
+        self.starts = np.cumsum(lengths) - lengths
 
     @classmethod
     def of_texts(cls, texts: list[bytes], trained: np.ndarray) -> Block:
@@ -96,11 +113,22 @@ class Block:
         keys, pair_of = np.unique(self.before * np.int64(len(self.words)) + self.tokens, return_inverse=True)
         first, second = np.divmod(keys, len(self.words))
         dealt = np.where(np.isin(self.words, frequent)[first], self.words[second], self.words[first])
-        shard = _shard(dealt, shards)
-        order = np.argsort(shard, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        return first[order], second[order], shard[order], place[pair_of]
+        shard, order, place = _deal(dealt, shards)
+        return first[order], second[order], shard, place[pair_of]
+
+    def triples(self, frequent: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
+        """Distinct triples by shard: hash of the first two words, third, shard, and which of them each token ends."""
+        earlier = np.append(self.end, self.before[:-1])[:len(self.tokens)]
+        earlier[self.starts] = self.end
+        contexts, context_of = np.unique(earlier * np.int64(len(self.words)) + self.before, return_inverse=True)
+        keys, triple_of = np.unique(context_of * np.int64(len(self.words)) + self.tokens, return_inverse=True)
+        context, third = np.divmod(keys, len(self.words))
+        first, second = np.divmod(contexts, len(self.words))
+        hashes = self.words[first] * PAIR_FACTOR + self.words[second]
+        common = np.isin(self.words, frequent)
+        dealt = np.where((common[first] & common[second])[context], self.words[third], hashes[context])
+        shard, order, place = _deal(dealt, shards)
+        return hashes[context[order]], third[order], shard, place[triple_of]
 
 
 def _codes(hashes: np.ndarray) -> np.ndarray:
@@ -116,7 +144,7 @@ def _from_codes(codes: np.ndarray) -> np.ndarray:
 
 def _groups(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and size of each run of equal values."""
-    starts = np.flatnonzero(np.diff(sorted_values, prepend=-1)) if len(sorted_values) else np.zeros(0, np.int64)
+    starts = np.flatnonzero(np.append(True, sorted_values[1:] != sorted_values[:-1])[:len(sorted_values)])
     return starts, np.diff(np.append(starts, len(sorted_values)))
 
 
@@ -147,9 +175,12 @@ class PairTrie:
         self.pointers = EliasFano(np.append(starts, len(keys)))
         self.level = EliasFano(np.repeat(base, sizes) + word)
         self.base = EliasFano(np.append(base, base[-1] + last[-1]) if len(base) else base)
-        self.probability = mapped(quantise(counts / (total[context] + PRIOR)))
+        self.probability = mapped(quantise(self._values(counts, total[context])))
         self.rest = mapped(quantise(PRIOR / (total + PRIOR)))
 
+    def _values(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return counts / (totals + PRIOR)
+
     def _given(self, contexts: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
         """Totals of frequent contexts, and ``otherwise`` those of the rest."""
         known = np.array(list(self.totals), np.uint64)
@@ -179,6 +210,16 @@ class PairTrie:
         return own, shares
 
 
+class TripleTrie(PairTrie):
+    """The level below pairs: contexts are hashes of two words, and counts are kept as shares of 2^40.
+
+    A context's total is its pair's count, which the pairs' tries know.
+    """
+
+    def _values(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return counts / 2 ** 40
+
+
 def word_answers(requests: list[bytes]) -> tuple[list[bytes], int, list[tuple[int, int]]]:
     """Total counts for each block's words, the number of words seen, and all (hash, count) of frequent ones."""
     asked = [tuple(unpack(r)) for r in requests]
@@ -190,19 +231,25 @@ def word_answers(requests: list[bytes]) -> tuple[list[bytes], int, list[tuple[in
             [(int(words[i]), int(counts[i])) for i in order])
 
 
-def pair_answers(requests: list[bytes], totals: dict[int, int]) -> list[bytes]:
-    """For each block, the codes that ``PairTrie.look_up`` gives for its pairs."""
+def trie_answers(requests: list[bytes], kind: type[PairTrie], totals: dict[int, int]) -> Iterator[tuple]:
+    """For each block, the codes that ``look_up`` gives for its pairs or triples."""
     parts = []
     for request in requests:
         contexts, sizes, second, counts = unpack(request)
         parts.append((np.repeat(_from_codes(contexts), sizes), _from_codes(second), counts))
-    trie = PairTrie(*(np.concatenate(column) for column in zip(*parts)), totals)
+    trie = kind(*(np.concatenate(column) for column in zip(*parts)), totals)
     del parts
-    answers = []
     for request in requests:
         contexts, sizes, second, _ = unpack(request)
-        answers.append(pack(*trie.look_up(_from_codes(contexts), sizes, _from_codes(second))))
-    return answers
+        yield trie.look_up(_from_codes(contexts), sizes, _from_codes(second))
+
+
+def pair_answers(requests: list[bytes], totals: dict[int, int]) -> list[bytes]:
+    return [pack(*codes) for codes in trie_answers(requests, PairTrie, totals)]
+
+
+def triple_answers(requests: list[bytes]) -> list[bytes]:
+    return [pack(counts) for counts, _ in trie_answers(requests, TripleTrie, {})]
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
@@ -306,9 +353,19 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             yield number, pack(_codes(block.words[first[part][starts]]), sizes.astype(np.int32),
                                _codes(block.words[second[part]]), counts[part])
 
+    def ask_triples(block: Block) -> Iterator[tuple[int, bytes]]:
+        contexts, third, shard, triple_of = block.triples(frequent, 2 * shards)
+        counts = np.bincount(triple_of[block.in_training], minlength=len(third)).astype(np.int32)
+        for number, part in _by_shard(shard):
+            starts, sizes = _groups(contexts[part])
+            yield number, pack(_codes(contexts[part][starts]), sizes.astype(np.int32),
+                               _codes(block.words[third[part]]), counts[part])
+
     pairs = ask(blocks, ask_pairs, lambda requests: (pair_answers(requests, totals), None, []))
+    triples = ask(blocks, ask_triples, lambda requests: (triple_answers(requests), None, []))
     replies = words.select("block", F.lit(0).alias("kind"), "shard", "answer").union(
-        pairs.select("block", F.lit(1).alias("kind"), "shard", "answer"))
+        pairs.select("block", F.lit(1).alias("kind"), "shard", "answer")).union(
+        triples.select("block", F.lit(2).alias("kind"), "shard", "answer"))
     gathered = replies.groupBy("block").agg(F.collect_list(F.struct("kind", "shard", "answer")).alias("answers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,9 +379,15 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                 own.append(codes)
                 rest.append(np.repeat(shares, _groups(first[part])[1]))
             single = (count + 1) / (train_tokens + vocabulary + 1)
-            mixed = (probabilities(np.concatenate(own))[pair_of]
-                     + probabilities(np.concatenate(rest))[pair_of] * single[block.tokens])
-            starts = np.cumsum(block.lengths) - block.lengths
+            follows = probabilities(np.concatenate(own))[pair_of]
+            mixed = follows + probabilities(np.concatenate(rest))[pair_of] * single[block.tokens]
+            starts = block.starts
+            # How often the two words before each token occur; before a text's first word, how many texts do.
+            total = np.append(0, np.rint(follows * (count[block.before] + PRIOR))[:-1])
+            total[starts] = count[block.end]
+            triple_of = block.triples(frequent, 2 * shards)[3]
+            triple = np.concatenate([next(unpack(a)) for kind, _, a in answers if kind == 2])
+            mixed = (probabilities(triple)[triple_of] * 2 ** 40 + PAIR_PRIOR * mixed) / (total + PAIR_PRIOR)
             add = lambda values: np.add.reduceat(values, starts)  # every text has its end
             yield pa.RecordBatch.from_arrays(
                 [row["ids"].values, pa.array(~block.in_training[starts]), pa.array(block.lengths),

@@ -1,4 +1,4 @@
-"""Scores against plain word and pair counts, and the compressed levels against lists."""
+"""Scores against plain counts of words, pairs and triples, and the compressed levels against lists."""
 
 import math
 import random
@@ -30,11 +30,17 @@ def slow_scores(texts, held_out):
     train = [t for t, out in zip(tokens, held_out) if not out]
     words = Counter(w for t in train for w in t)
     pairs = Counter(p for t in train for p in zip([b"", *t], t))
+    triples = Counter(p for t in train for p in zip([b"", b"", *t], [b"", *t], t))
+    contexts = Counter()
+    for (a, b, _), count in triples.items():
+        contexts[a, b] += count
     n, v = sum(words.values()), len(words)
     found = []
     for own in tokens:
         single = [(words[w] + 1) / (n + v + 1) for w in own]
         mixed = [(pairs[a, b] + lm.PRIOR * p) / (words[a] + lm.PRIOR) for a, b, p in zip([b"", *own], own, single)]
+        mixed = [(triples[a, b, c] + lm.PAIR_PRIOR * p) / (contexts[a, b] + lm.PAIR_PRIOR)
+                 for a, b, c, p in zip([b"", b"", *own], [b"", *own], own, mixed)]
         found.append((len(own), sum(w in words for w in own), n,
                       sum(map(math.log10, single)), sum(map(math.log10, mixed))))
     return found
@@ -59,6 +65,13 @@ def test_scores(spark, monkeypatch):
         assert r.score == pytest.approx(full, rel=1e-3)
 
 
+def test_context_of_two_words(spark):
+    texts = ["a x c", "b x d"] * 200 + ["a x d", "a x c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: r.score for r in lm.score(docs, F.col("doc_id") >= 400).collect()}
+    assert found[401] > found[400] + 0.1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, "c")], "doc_id long, text string")
     assert [r.n_known for r in lm.score(docs, F.lit(True)).collect()] == [0, 0]
