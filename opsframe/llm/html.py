@@ -23,15 +23,19 @@ from opsframe.llm import layouts
 from opsframe.llm.recurrent import SequenceLabeller
 from opsframe.llm.text import slices
 
-# Comments, elements without readable text, tags, and the text between them.
+# Comments, elements of raw text (to the end of the page if not closed), closed elements
+# without readable text, tags, and the text between them.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)
+    r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)
+    |<(?!svg\b(?:"[^"]*"|'[^']*'|[^"'>])*+(?<=/)>)(template|noscript|select|svg|object)\b
+     (?:[^<]++|<(?!/?\2\b))*+</\2\s*>
     |<[!?][^>]*(?:>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^"'>])*)(?:>|\Z)|([^<]+|<)""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = frozenset("p li dt dd option tr td th".split())
+UNREAD = frozenset("template noscript select svg object".split())
 PATH_SIZE, WORD_SIZE = 64, 32
 
 
@@ -54,6 +58,28 @@ def word_vector(text: str, linked: int) -> np.ndarray:
         np.log1p(len(words)) / 3, min(1.0, linked / len(text)), text[-1] in ".!?…:;\"”»", "©" in text]]).astype(np.float32)
 
 
+def readable(tokens: list[tuple[str, ...]]) -> Iterator[tuple[str, ...]]:
+    """Tokens outside of closed elements without readable text, which can hold others of their kind."""
+    opened: dict[str, list[int]] = {tag: [] for tag in UNREAD}
+    closed = {}
+    for i, (_, _, slash, tag, attributes, _) in enumerate(tokens):
+        tag = tag.lower()
+        if tag not in UNREAD:
+            continue
+        if not slash:
+            if tag != "svg" or not attributes.endswith("/"):
+                opened[tag].append(i)
+        elif opened[tag]:
+            closed[opened[tag].pop()] = i
+    at = 0
+    while at < len(tokens):
+        if at in closed:
+            at = closed[at]
+        else:
+            yield tokens[at]
+        at += 1
+
+
 def blocks(page: str) -> tuple[list[str], np.ndarray]:
     """The text blocks of a page in order, and a row of features for each."""
     texts, rows = [], []
@@ -71,7 +97,7 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
         parts.clear()
         linked = 0
 
-    for _, slash, tag, attributes, text in TOKEN.findall(page):
+    for _, _, slash, tag, attributes, text in readable(TOKEN.findall(page)):
         if text:
             if not parts or not path:
                 path = tuple(names for _, names in open_)
@@ -79,7 +105,7 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
             linked += len(text) if links else 0
             continue
         tag = tag.lower()
-        if not tag:
+        if not tag or tag in UNREAD:
             continue
         if tag in INLINE:
             links += (-1 if slash else 1) * (tag == "a")

@@ -41,6 +41,15 @@ def test_unseen_layouts():
     assert np.mean(right) > 0.95
 
 
+def test_text_behind_elements_without_text():
+    for odd in ('<svg class="i"/>', "<svg a='>'/>", "<select><option>", "<object data=x>", "<svg><svg>no</svg>no</svg>",
+                "<svg><title/>no</svg>", "<select>no</select>", "<SVG>no</svg>"):
+        for end in ("", "<svg>no</svg>", "<select>no</select>"):
+            assert html.blocks(f"<p>One {odd}<p>Two</p>{end}<p>Three")[0] == ["One", "Two", "Three"], odd
+    for raw in ("script", "style", "title", "textarea", "iframe"):
+        assert html.blocks(f"<p>One<{raw}><p>no")[0] == ["One"]
+
+
 def test_pages(spark):
     article = "<article><h1>A &amp; B</h1><p>One\n  <b>t</b>wo&nbsp;words.<p>Next <i>para</i>graph with text.<br></article>"
     menu = '<nav><ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul></nav>'
