@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from opsframe.llm.components import connected_components
 from opsframe.llm.text import byte_values, slices
-from opsframe.session import shared_dir
+from opsframe.session import job_output_dir, shared_dir
 
 FANOUT = 8
 # Pairs of index nodes compared in one step, which bounds the memory of a task.
@@ -204,11 +204,16 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents with only the one of smallest id kept from each near-duplicate group.
 
-    Rows that repeat that id are copies and leave one row; a group whose ids
-    are all null keeps all its rows, as none of them can be named.
+    Exactly one row of a group stays, also where ids repeat; one without an id
+    stays only if no row of its group has one.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    kept = found.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("_kept_id")).distinct()
-    unnamed = docs.where(F.col(id_col).isNull())
-    named = docs.where(F.col(id_col).isNotNull())
-    return named.join(kept, named[id_col] == kept["_kept_id"], "left_semi").unionByName(unnamed)
+    spark = docs.sparkSession
+    # Written once, since row numbers can change when the rows are computed again.
+    path = job_output_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    found = near_duplicates(numbered.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text",
+                            shingle_words, max_distance)
+    kept = found.where(F.col("id.row") == F.col("component_id.row")).select(F.col("id.row").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)

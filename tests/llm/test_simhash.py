@@ -70,6 +70,15 @@ def test_groups_of_documents(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected))
 
 
+def test_one_row_stays_of_each_group(spark):
+    rows = [(2, "a b c d", 1), (2, "a b c d", 2), (None, "a b c d", 3), (7, "a b c d", 4),
+            (None, "one two three four", 5), (None, "one two three four", 6), (2, "another text with that id", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n long").repartition(3)
+    kept = simhash.first_of_each_group(docs).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.doc_id) == [("a b c d", 2), ("another text with that id", 2)]
+    assert [r.text for r in kept if r.doc_id is None] == ["one two three four"]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0
