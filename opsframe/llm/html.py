@@ -53,7 +53,7 @@ def path_vector(path: tuple[str, ...]) -> np.ndarray:
 def word_vector(text: str, linked: int) -> np.ndarray:
     """Hashed words, and the block's length, share of links and punctuation."""
     words = text.split(" ")
-    hashed = np.bincount([zlib.crc32(w.encode()) % WORD_SIZE for w in words[:64]], minlength=WORD_SIZE)
+    hashed = np.bincount([zlib.crc32(w.encode()) % WORD_SIZE for w in words], minlength=WORD_SIZE)
     return np.concatenate([hashed / np.sqrt((hashed ** 2).sum()), [
         np.log1p(len(words)) / 3, min(1.0, linked / len(text)), text[-1] in ".!?…:;\"”»", "©" in text]]).astype(np.float32)
 

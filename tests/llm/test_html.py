@@ -50,6 +50,11 @@ def test_text_behind_elements_without_text():
         assert html.blocks(f"<p>One<{raw}><p>no")[0] == ["One"]
 
 
+def test_all_words_of_a_block_count():
+    one, other = (html.word_vector("same " * 100 + f"{end} " * 100 + "end.", 0) for end in ("one", "other"))
+    assert (one[:html.WORD_SIZE] != other[:html.WORD_SIZE]).any()
+
+
 def test_pages(spark):
     article = "<article><h1>A &amp; B</h1><p>One\n  <b>t</b>wo&nbsp;words.<p>Next <i>para</i>graph with text.<br></article>"
     menu = '<nav><ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul></nav>'
