@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import bpe, html, licenses, lm, packing, quality, simhash, substrings, topk, warc
+from opsframe.llm import bpe, html, licenses, lm, packing, quality, ranking, simhash, substrings, topk, warc
 from opsframe.session import job_output_dir
 from opsframe.sources.tables import read_table
 
@@ -85,3 +85,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, root, "documents"))
     return found.select(F.col("id").alias("doc_id"),
                         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, common words counting less."""
+    found = ranking.rank(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
