@@ -15,8 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_OUT_SCHEMA = "job string, run_ts timestamp_ntz, line_no bigint, segment int"
-
 
 def cut_segments(chars: np.ndarray, nbytes: np.ndarray, max_bytes: int,
                  new_run: np.ndarray | None = None,
@@ -50,40 +48,37 @@ def cut_segments(chars: np.ndarray, nbytes: np.ndarray, max_bytes: int,
     return seg, (current, size)
 
 
-def assign_segments(lines: DataFrame, max_bytes: int) -> DataFrame:
-    """Add each line's segment; ``lines`` has job, run_ts, line_no and line.
+def assign_segments(lines: DataFrame, max_bytes: int, by: list[str], order: list[str]) -> DataFrame:
+    """The ``segment`` of each line; the lines with equal columns ``by`` make one log, in the order of ``order``.
 
-    Runs are hash-partitioned and each partition is scanned once in
-    (job, run_ts, line_no) order, carrying the open segment's size across
-    Arrow batches, so no per-run Python call is made.
+    Logs are hash-partitioned and each partition is scanned once in order,
+    carrying the open segment's size across Arrow batches, so no Python call is
+    made for each log.
     """
     spark = lines.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism)
-    sizes = (lines.select("job", "run_ts", "line_no",
-                          (F.length("line") + 1).alias("chars"),
+    keys = list(dict.fromkeys([*by, *order]))
+    sizes = (lines.select(*keys, (F.length("line") + 1).alias("chars"),
                           (F.octet_length("line") + 1).alias("nbytes"))
-             .repartition(parts, "job", "run_ts")
-             .sortWithinPartitions("job", "run_ts", "line_no"))
+             .repartition(parts, *by).sortWithinPartitions(*by, *order))
 
     def scan(batches):
         last_key, state = None, (0, 0)
         for pdf in batches:
             if pdf.empty:
                 continue
-            job = pdf["job"].to_numpy()
-            run = pdf["run_ts"].to_numpy()
+            logs = [pdf[c].to_numpy() for c in by]
             new_run = np.ones(len(pdf), dtype=bool)
-            new_run[1:] = (job[1:] != job[:-1]) | (run[1:] != run[:-1])
-            if last_key is not None and (job[0], run[0]) == last_key:
+            new_run[1:] = np.any([c[1:] != c[:-1] for c in logs], axis=0)
+            if last_key is not None and tuple(c[0] for c in logs) == last_key:
                 new_run[0] = False
             seg, state = cut_segments(pdf["chars"].to_numpy(), pdf["nbytes"].to_numpy(),
                                       max_bytes, new_run, state)
-            last_key = (job[-1], run[-1])
-            yield pd.DataFrame({"job": job, "run_ts": run, "line_no": pdf["line_no"].to_numpy(),
-                                "segment": seg})
+            last_key = tuple(c[-1] for c in logs)
+            yield pdf[keys].assign(segment=seg)
 
-    return sizes.mapInPandas(scan, _OUT_SCHEMA)
+    return sizes.mapInPandas(scan, lines.select(*keys, F.lit(0).alias("segment")).schema)
 
 
 def segment_summary(lines_with_segments: DataFrame) -> DataFrame:

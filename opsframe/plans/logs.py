@@ -15,6 +15,7 @@ from opsframe.session import job_output_dir
 from opsframe.sources import logfiles as LF
 from opsframe.sources.files import write_parquet
 from opsframe.sources.tables import read_table
+from opsframe.sources.textfiles import read_text_files, write_text_files
 
 # Retention used by the job loggers: files and runs older than 30 days expire.
 RETENTION_DAYS = 30
@@ -108,63 +109,84 @@ def run_log_text(spark: SparkSession, root: str) -> DataFrame:
     return O.run_text(O.line_records(_records(spark, root)))
 
 
-def log_write_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def log_write_files(spark: SparkSession, root: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """File records at INFO or above as text, one folder per job and run."""
     out = out or job_output_dir(spark, "log_files_written")
     lines = O.line_records(_records(spark, root)).select("job_dir", "run_id", "line_no", "line")
-    LF.write_run_files(lines, out)
+    LF.write_run_files(lines, out, replace)
     return lines
 
 
-def log_archive_by_outcome(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def log_archive_by_outcome(spark: SparkSession, root: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Store each run's log gzipped when it succeeded and as plain text otherwise."""
     out = out or job_output_dir(spark, "log_archive")
     records = _records(spark, root)
     outcomes = O.run_outcomes(records).select(*O.RUN, "succeeded")
     lines = O.line_records(records)
-    tagged = lines.join(outcomes, O.RUN).persist()
-    cols = ["job_dir", "run_id", "line_no", "line"]
-    LF.write_run_files(tagged.where("succeeded").select(*cols), f"{out}/archived", "gzip")
-    LF.write_run_files(tagged.where(~F.col("succeeded")).select(*cols), f"{out}/plain")
+    folder = F.when(F.col("succeeded"), "archived/").otherwise("plain/")
+    write_text_files(lines.join(outcomes, O.RUN).select(
+        F.concat(folder, LF.run_file(zipped=F.col("succeeded"))).alias("file"), "line_no", "line"),
+        out, ["line_no"], replace)
     written = lines.groupBy(*O.RUN).agg(F.count(F.lit(1)).alias("lines"))
-    summary = (outcomes.join(written, O.RUN, "left")
-               .select(L.job_dir(F.col("job")).alias("job_dir"),
-                       L.run_id(F.col("run_ts")).alias("run_id"),
-                       F.col("succeeded").alias("archived"),
-                       F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
-    tagged.unpersist()
-    return summary
-
-
-def log_rotation_segments(spark: SparkSession, root: str, max_bytes: int = 256,
-                          out: str | None = None, keep: int | None = None) -> DataFrame:
+    return (outcomes.join(written, O.RUN, "left")
+            .select(L.job_dir(F.col("job")).alias("job_dir"),
+                    L.run_id(F.col("run_ts")).alias("run_id"),
+                    F.col("succeeded").alias("archived"),
+                    F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
+
+
+def _segments(spark: SparkSession, lines: DataFrame, max_bytes: int, by: list[str], order: list[str]) -> DataFrame:
+    """``lines`` with their ``segment`` and the ``newest`` one of their file; the cuts are found once and kept."""
+    path = job_output_dir(spark, "log-cuts")
+    write_parquet(assign_segments(lines, max_bytes, by, order), path)
+    cuts = spark.read.parquet(path)
+    # The newest segment comes from a partially combined aggregate joined back, so no run is gathered into one task.
+    newest = cuts.groupBy(*by).agg(F.max("segment").alias("newest"))
+    keys = list(dict.fromkeys([*by, *order]))
+    return lines.join(cuts, keys).join(newest, by)
+
+
+def log_rotation_segments(spark: SparkSession, root: str, max_bytes: int = 256, out: str | None = None,
+                          keep: int | None = None, replace: bool = False) -> DataFrame:
     """Cut each run's log into size-bounded segments as the rotating writer does.
 
     The closed segments are written gzipped to ``out`` and each run's last
-    segment as plain text, one folder per job, run and segment. ``keep``
+    segment as plain text, one folder per run and one file per segment. ``keep``
     limits the written closed segments to the newest ``keep`` of each run, as
     a writer keeping that many backups would; by default all are written.
     """
     out = out or job_output_dir(spark, "log_rotation_segments")
-    lines = O.line_records(_records(spark, root))
-    seg = assign_segments(lines, max_bytes)
-    with_seg = lines.join(seg, O.RECORD_KEY)
-    # The newest segment of each run comes from a partially combined
-    # aggregate joined back, so no run is gathered into one task.
-    newest = seg.groupBy(*O.RUN).agg(F.max("segment").alias("newest"))
-    tagged = (with_seg.join(newest, O.RUN)
-              .withColumn("closed", F.col("segment") < F.col("newest"))
-              .where(F.lit(keep is None)
-                     | (F.col("segment") >= F.col("newest") - F.lit(keep or 0)))
-              .withColumn("run_id", F.concat_ws("/segment=", "run_id",
-                                                F.col("segment").cast("string"))))
-    cols = ["job_dir", "run_id", "line_no", "line"]
-    LF.write_run_files(tagged.where("closed").select(*cols), f"{out}/closed", "gzip")
-    LF.write_run_files(tagged.where(~F.col("closed")).select(*cols), f"{out}/current")
-    return segment_summary(with_seg).select(
+    cut = _segments(spark, O.line_records(_records(spark, root)), max_bytes, O.RUN, ["line_no"])
+    closed = F.col("segment") < F.col("newest")
+    written = cut if keep is None else cut.where(F.col("segment") >= F.col("newest") - keep)
+    name = F.concat(F.when(closed, "closed/").otherwise("current/"), LF.run_file(segment=F.col("segment"), zipped=closed))
+    write_text_files(written.select(name.alias("file"), "line_no", "line"), out, ["line_no"], replace)
+    return segment_summary(cut).select(
         "job", "run_ts", "segment", "first_line_no", "last_line_no", "lines", "bytes")
 
 
+def run_log_folder(spark: SparkSession, root: str, max_bytes: int = 1536, out: str | None = None,
+                   replace: bool = False) -> DataFrame:
+    """Write every run's log where the job loggers write it, and return the files as read back.
+
+    A run logs to ``logs/<dir>/<dir>_<stamp>.log``. Before a record would fill the
+    file up to ``max_bytes``, its text moves to the same name with ``.1.gz``, which
+    replaces the segment before it. Jobs that share a folder and start in the same
+    second share a file, one after the other. A run that logs nothing leaves an empty file.
+    """
+    out = out or job_output_dir(spark, "run_logs")
+    records, order = _records(spark, root), [*O.RUN, "line_no"]
+    base = F.format_string("logs/%1$s/%1$s_%2$s.log", "job_dir", "run_id")
+    cut = _segments(spark, O.line_records(records).withColumn("log", base), max_bytes, ["log"], order)
+    name = F.when(F.col("segment") == F.col("newest"), F.col("log")).otherwise(F.concat("log", F.lit(".1.gz")))
+    lines = cut.where(F.col("segment") >= F.col("newest") - 1).select(name.alias("file"), *order, "line")
+    started = records.select(*O.RUN).distinct().select(
+        *O.RUN, L.job_dir(F.col("job")).alias("job_dir"), L.run_id(F.col("run_ts")).alias("run_id"))
+    write_text_files(lines.unionByName(started.select(base.alias("file"), *O.RUN), allowMissingColumns=True),
+                     out, order, replace)
+    return LF.file_text(read_text_files(spark, out)).select("path", "text")
+
+
 def log_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Log files with the job folder, run and kind read from their path."""
     return LF.file_inventory(_files(spark, root))

@@ -6,7 +6,7 @@ The on-disk layout written by the job loggers is
 sanitised job name. A line is ``yyyy-MM-dd HH:mm:ss | LEVEL | message`` and
 a message may continue on following lines that lack that prefix.
 
-Files written here use Spark's partitioned layout instead,
+Files written by :func:`write_run_files` use Spark's partitioned layout instead,
 ``job_dir=<dir>/run_id=<yyyyMMdd_HHmmss>/part-*``, so partition pruning
 reaches single jobs and runs.
 """
@@ -19,10 +19,12 @@ import zlib
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from opsframe.sources.textfiles import write_text_files
+
 PATH_PATTERN = r"^logs/([^/]+)/\1_([0-9]{8}_[0-9]{6})\.log(\.1\.gz|\.gz)?\z"
 # Layout written by write_run_files: .../job_dir=<dir>/run_id=<stamp>/part-*.txt[.gz]
 PARTITIONED_PATTERN = r"(?:^|/)job_dir=([^/]+)/run_id=([0-9]{8}_[0-9]{6})/part-[^/]*?(\.gz)?\z"
@@ -165,25 +167,20 @@ def read_log_dir(spark: SparkSession, logs_root: str) -> DataFrame:
                         F.col("length"), F.col("content"))
 
 
-def write_run_files(lines: DataFrame, out: str, compression: str | None = None) -> None:
-    """File lines ``(job_dir, run_id, line_no, line)`` as one text folder per run.
+def run_file(job_dir: str = "job_dir", run_id: str = "run_id", segment: Column | int = 0,
+             zipped: Column | bool = False) -> Column:
+    """The file of a run, or of one of its segments, in the partitioned layout."""
+    part = F.format_string("job_dir=%s/run_id=%s/part-%08d.txt", job_dir, run_id, F.lit(segment))
+    return F.when(F.lit(zipped), F.concat(part, F.lit(".gz"))).otherwise(part)
+
+
+def write_run_files(lines: DataFrame, out: str, replace: bool = False) -> None:
+    """File lines ``(job_dir, run_id, line_no, line)`` as one text file per run.
 
-    Rows are range-partitioned on (job_dir, run_id, line_no): a large run is
-    split over several tasks whose part files, taken in name order, hold its
-    lines in order. An empty input writes nothing.
+    A folder that holds anything is an error unless ``replace`` is set; writing the same
+    runs again then leaves the same files.
     """
-    # An explicit count keeps adaptive execution from merging the partitions:
-    # opening one file per run is the cost here, so writers must stay parallel.
-    spark = lines.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                spark.sparkContext.defaultParallelism)
-    ordered = (lines.repartitionByRange(parts, "job_dir", "run_id", "line_no")
-               .sortWithinPartitions("job_dir", "run_id", "line_no")
-               .select("job_dir", "run_id", F.col("line").alias("value")))
-    writer = ordered.write.mode("append").partitionBy("job_dir", "run_id")
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(out)
+    write_text_files(lines.select(run_file().alias("file"), "line_no", "line"), out, ["line_no"], replace)
 
 
 def text_records(texts: DataFrame, layout: LineLayout = LineLayout()) -> DataFrame:

@@ -50,7 +50,10 @@ def test_task_prompts_join_by_broadcast(spark, tiny):
 
 
 def test_sequential_scans_stream_partitions_instead_of_gathering_groups(spark, tiny):
+    from opsframe.operators.logs import RUN, line_records
+    from opsframe.operators.rotation import assign_segments
     from opsframe.plans import inference as I
-    for df in (I.token_acquisitions(spark, tiny), G.log_rotation_segments(spark, tiny)):
+    lines = line_records(spark.read.parquet(f"{tiny}/log_records.parquet"))
+    for df in (I.token_acquisitions(spark, tiny), assign_segments(lines, 256, RUN, ["line_no"])):
         plan = formatted_plan(df)
         assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
