@@ -136,20 +136,28 @@ def apply_requests(table: DataFrame, requests: DataFrame, high_water_mark: int,
     example a checkpoint of :func:`checked_requests`) to compute it once.
     """
     valid = valid_requests(requests, checked)
-    settled = settle(table, valid, inserted_rows(valid, high_water_mark))
+    return surviving(settle(table, valid, inserted_rows(valid, high_water_mark)))
+
+
+def surviving(settled: DataFrame) -> DataFrame:
+    """The rows that are left, with their final fields."""
     return settled.where("survives").select("id", *[F.col(f"after.{c}").alias(c) for c in FIELDS])
 
 
+def change_of(settled: DataFrame) -> Column:
+    """'inserted', 'updated', 'deleted' or null for each id (null equals null)."""
+    changed = ~F.col("before").eqNullSafe(F.col("after"))
+    return (F.when(F.col("in_base") & ~F.col("survives"), "deleted")
+            .when(~F.col("in_base") & F.col("survives"), "inserted")
+            .when(F.col("in_base") & F.col("survives") & changed, "updated"))
+
+
 def table_diff(table: DataFrame, requests: DataFrame, high_water_mark: int,
                checked: DataFrame | None = None) -> DataFrame:
     """Ids inserted, updated or deleted by the requests (null equals null)."""
     valid = valid_requests(requests, checked)
     s = settle(table, valid, inserts=inserted_rows(valid, high_water_mark))
-    changed = ~F.col("before").eqNullSafe(F.col("after"))
-    change = (F.when(F.col("in_base") & ~F.col("survives"), "deleted")
-              .when(~F.col("in_base") & F.col("survives"), "inserted")
-              .when(F.col("in_base") & F.col("survives") & changed, "updated"))
-    return s.select("id", change.alias("change")).where(F.col("change").isNotNull())
+    return s.select("id", change_of(s).alias("change")).where(F.col("change").isNotNull())
 
 
 def update_rows(table: DataFrame, requests: DataFrame) -> DataFrame:

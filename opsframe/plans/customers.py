@@ -1,21 +1,24 @@
 """Jobs over the keyed customer table and its request log.
 
-The stored table is a :class:`~opsframe.sources.snapshots.SnapshotTable`: each
-applied batch of requests becomes a new snapshot, published together with the
-id high-water mark and the last applied ``seq``, so ids are never reused even
-after the row holding the highest id was deleted.
+The stored table is versioned: each applied batch of requests is published
+together with the id high-water mark and the last applied ``seq``, so ids are
+never reused even after the row holding the highest id was deleted. As a
+:class:`~opsframe.sources.parts.PartedTable` it writes only the parts that hold
+changed rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.operators import customers as C
 from opsframe.session import job_output_dir
 from opsframe.sources.files import write_parquet
+from opsframe.sources.parts import PartedTable
 from opsframe.sources.snapshots import SnapshotTable
 from opsframe.sources.tables import read_table
 
@@ -39,7 +42,7 @@ def create_table(table: SnapshotTable, rows: DataFrame) -> bool:
         return False
     snapshot = rows.select(*C.TABLE_COLUMNS)
     hwm = C.high_water_mark(snapshot)
-    table.commit(snapshot, meta={"high_water_mark": hwm, "last_seq": None}, sort_by=["id"])
+    table.commit(snapshot, meta={"high_water_mark": hwm, "last_seq": None, "rows": snapshot.count()}, sort_by=["id"])
     return True
 
 
@@ -93,7 +96,7 @@ def customer_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_request_batch(table: SnapshotTable, requests: DataFrame,
-                        quarantine_path: str | None = None, batch_id: int | None = None) -> int:
+                        quarantine_path: str | None = None, batch_id: int | str | None = None) -> int:
     """Apply one batch of requests to the stored table and publish the result.
 
     Requests at or below the table's last applied ``seq`` were applied before
@@ -101,7 +104,7 @@ def apply_request_batch(table: SnapshotTable, requests: DataFrame,
     a batch changes nothing; they are kept in ``<quarantine_path>_skipped``.
     Invalid requests are written to ``quarantine_path``, by default a folder
     beside the table's snapshots. Both are read with :func:`requests_apart`.
-    Returns the committed version.
+    Returns the committed version, whose metadata counts what the batch changed.
     """
     meta = table.meta()
     last_seq = meta.get("last_seq")
@@ -120,14 +123,28 @@ def apply_request_batch(table: SnapshotTable, requests: DataFrame,
     write_parquet(checked.where(~F.col("valid")).drop("valid"), f"{quarantine_path}/attempt={attempt}")
     hwm = meta.get("high_water_mark") or 0
     stats = checked.agg(F.count_if((F.col("method") == "POST") & F.col("valid")).alias("posts"),
-                        F.max("seq").alias("max_seq")).first()
-    new_table = C.apply_requests(table.read(), requests, hwm, checked)
-    seqs = [x for x in (last_seq, stats["max_seq"]) if x is not None]
-    new_meta = {"high_water_mark": hwm + (stats["posts"] or 0),
-                "last_seq": max(seqs) if seqs else None, "attempt": attempt}
-    if batch_id is not None:
-        new_meta["last_batch_id"] = batch_id
-    return table.commit(new_table, meta=new_meta, sort_by=["id"])
+                        F.count_if(~F.col("valid")).alias("rejected"), F.max("seq").alias("max_seq")).first()
+    new_hwm = hwm + stats["posts"]
+    valid = C.valid_requests(requests, checked)
+    named = valid.where(F.col("method").isin("PUT", "DELETE")).select("id")
+    rows, scope = table.around(named.union(table.spark.range(hwm + 1, new_hwm + 1)))
+    # Counted while the rows are written.
+    changes = Observation()
+    settled = C.settle(rows, valid, C.inserted_rows(valid, hwm))
+    change = C.change_of(settled)
+    settled = settled.observe(changes, *[
+        F.count_if(F.coalesce(change == kind, F.lit(False))).alias(kind) for kind in ("inserted", "updated", "deleted")])
+
+    def new_meta() -> dict:
+        counts = changes.get
+        seqs = [x for x in (last_seq, stats["max_seq"]) if x is not None]
+        found = {"high_water_mark": new_hwm, "last_seq": max(seqs) if seqs else None, "attempt": attempt,
+                 "rejected": stats["rejected"], **counts}
+        if "rows" in meta:
+            found["rows"] = meta["rows"] + counts["inserted"] - counts["deleted"]
+        return found if batch_id is None else found | {"last_batch_id": batch_id}
+
+    return table.commit(C.surviving(settled), meta=new_meta, sort_by=["id"], **scope)
 
 
 def requests_apart(table: SnapshotTable, path: str) -> DataFrame:
@@ -198,3 +215,28 @@ def customer_versions(spark: SparkSession, root: str) -> DataFrame:
     customers = _customers(spark, root)
     valid = C.valid_requests(_requests(spark, root)).checkpoint()
     return C.versions(customers, valid, C.high_water_mark(customers))
+
+
+def customer_daily_batches(spark: SparkSession, root: str, out: str | None = None,
+                           part_ids: int = 1_000_000) -> DataFrame:
+    """Apply one batch of requests per day of arrival to the stored table; what each batch changed.
+
+    Days up to the last published one are passed over, so a job that stopped goes
+    on where it was when it runs again with the same ``out``.
+    """
+    out = out or job_output_dir(spark, "customer_daily_batches")
+    table = PartedTable(spark, f"{out}/table", width=part_ids)
+    create_table(table, _customers(spark, root))
+    requests = _requests(spark, root)
+    days = requests.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect()
+    done = table.meta().get("last_batch_id") or ""
+    for (day,) in days:
+        if day.isoformat() > done:
+            # A range of times reaches the file's statistics; a day computed from them would not.
+            start, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
+            apply_request_batch(table, requests.where((F.col("received_at") >= start) & (F.col("received_at") < end)),
+                                batch_id=day.isoformat())
+    meta = F.from_json("meta", "last_batch_id date, inserted long, updated long, deleted long, rejected long, rows long")
+    return table.history().select(meta.alias("m")).where("m.last_batch_id is not null").select(
+        F.col("m.last_batch_id").alias("day"), "m.inserted", "m.updated", "m.deleted", "m.rejected",
+        F.col("m.rows").alias("customers"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from opsframe.plans.customers import apply_request_batch, create_table
 from opsframe.session import job_output_dir
+from opsframe.sources.parts import PartedTable
 from opsframe.sources.snapshots import SnapshotTable
 from opsframe.sources.tables import read_table, stream_table
 from opsframe.streaming import logs as S
@@ -70,15 +71,16 @@ def stream_error_counts(spark: SparkSession, root: str, out: str | None = None,
 
 
 def customer_request_stream(spark: SparkSession, root: str, out: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, part_ids: int = 1_000_000) -> DataFrame:
     """Keep the customer table current from the request log read as a stream.
 
     Each batch is applied with the table's id high-water mark and last
     applied ``seq``; a batch id at or below the last committed one is skipped,
-    so a restart neither loses nor repeats requests.
+    so a restart neither loses nor repeats requests. Only parts of the table
+    (``part_ids`` consecutive ids each) with changed rows are written.
     """
     out = out or job_output_dir(spark, "customer_request_stream")
-    table = SnapshotTable(spark, f"{out}/table")
+    table = PartedTable(spark, f"{out}/table", width=part_ids)
     create_table(table, read_table(spark, root, "customers"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,32 @@ class SnapshotTable:
         self._latest: dict | None = None
         self._written: list[str] = []
 
+    def _located(self, path: str) -> tuple:
+        """The file system that holds a path, and the path as an object of it."""
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), target
+
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return target.getFileSystem(conf).exists(target)
+        files, target = self._located(path)
+        return files.exists(target)
+
+    def _names(self, path: str) -> list[str]:
+        files, target = self._located(path)
+        return [status.getPath().getName() for status in files.listStatus(target)]
+
+    def _write_lines(self, path: str, rows: list[dict]) -> None:
+        """Write a few rows as one JSON file, which appears under its name when it is complete."""
+        files, target = self._located(path)
+        _, unfinished = self._located(f"{path.rpartition('/')[0]}/_{path.rpartition('/')[2]}")
+        stream = files.create(unfinished, False)
+        stream.write("".join(json.dumps(row) + "\n" for row in rows).encode())
+        stream.close()
+        if not files.rename(unfinished, target):
+            raise OSError(f"cannot write {path}")
+
+    def _remove(self, folder: str) -> None:
+        files, target = self._located(f"{self.path}/{folder}")
+        files.delete(target, True)
 
     def _log(self) -> DataFrame | None:
         if not self._exists(self.log_path):
@@ -78,10 +100,19 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed snapshot under {self.path}")
         return self.spark.read.parquet(f"{self.path}/{commit['folder']}")
 
-    def commit(self, df: DataFrame, meta: dict | None = None,
+    def around(self, keys: DataFrame) -> tuple[DataFrame, dict]:
+        """The rows that a change of ``keys`` has to read and write again, and what to tell :meth:`commit` of them.
+
+        Here these are all rows.
+        """
+        return self.read(), {}
+
+    def commit(self, df: DataFrame, meta: dict | Callable[[], dict] | None = None,
                sort_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and publish it; returns the version.
 
+        ``meta`` can be a function, which is called once the rows are written.
+
         ``sort_by`` orders rows within each file so Parquet min/max statistics
         let key lookups skip row groups.
         """
@@ -90,14 +121,16 @@ class SnapshotTable:
         folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        row = [(version, folder, datetime.now(timezone.utc).isoformat(),
-                json.dumps(meta or {}, sort_keys=True))]
-        (self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.log_path))
-        self._latest = {"version": version, "folder": folder, "meta": meta or {}}
+        self._publish(version, folder, (meta() if callable(meta) else meta) or {})
         self._written.append(folder)
         return version
 
+    def _publish(self, version: int, folder: str, meta: dict) -> None:
+        self._write_lines(f"{self.log_path}/v{version:08d}-{uuid.uuid4().hex[:8]}.json", [{
+            "version": version, "folder": folder, "committed_at": datetime.now(timezone.utc).isoformat(),
+            "meta": json.dumps(meta, sort_keys=True)}])
+        self._latest = {"version": version, "folder": folder, "meta": meta}
+
     def history(self) -> DataFrame:
         """All published versions: version, folder, committed_at and meta (JSON)."""
         log = self._log()
@@ -106,8 +139,4 @@ class SnapshotTable:
     def remove_superseded(self, keep: int) -> None:
         """Remove folders this object wrote, but for its newest ``keep`` (at least one)."""
         while len(self._written) > max(1, keep):
-            folder = self._written.pop(0)
-            jvm = self.spark.sparkContext._jvm
-            target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            target.getFileSystem(conf).delete(target, True)
+            self._remove(self._written.pop(0))
