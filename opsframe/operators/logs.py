@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions import logs as L
@@ -64,6 +64,33 @@ def run_outcomes(records: DataFrame) -> DataFrame:
                  F.coalesce(last_end_ok, F.lit(False)).alias("succeeded")))
 
 
+def outages(records: DataFrame) -> DataFrame:
+    """Each unbroken series of failed runs of a job, with its recovery and the error of its first run.
+
+    Failed runs belong together if the same run ended their outage. That run is
+    looked for month by month, and months pass on their first success, so no task
+    sorts all runs of a job.
+    """
+    calls = with_call_fields(records)
+    error = F.when(F.col("call") == "failure", F.regexp_replace("message", L.CALL_FAILURE, ""))
+    ends = distinct_records(calls.withColumn("error", error).withColumn("fn", F.when(error.isNotNull(), F.col("fn"))),
+                            ["call", "fn", "error"])
+    at_end = F.when(F.col("call").isin("success", "failure"), F.col("line_no"))
+    runs = ends.groupBy(*RUN).agg(F.max_by(F.struct("call", "fn", "error"), at_end).alias("last")).select(
+        *RUN, "last", F.trunc("run_ts", "month").alias("month"),
+        F.when(F.col("last.call") == "success", F.col("run_ts")).alias("success_ts"))
+    to_come = Window.partitionBy("job", "month").orderBy("run_ts").rowsBetween(0, Window.unboundedFollowing)
+    months = Window.partitionBy("job").orderBy("month").rowsBetween(1, Window.unboundedFollowing)
+    later = runs.groupBy("job", "month").agg(F.min("success_ts").alias("first")).select(
+        "job", "month", F.min("first").over(months).alias("later"))
+    failed = runs.withColumn("next", F.min("success_ts").over(to_come)).where("success_ts is null").join(
+        later, ["job", "month"])
+    return failed.groupBy("job", F.coalesce("next", "later").alias("recovered_at")).agg(
+        F.min("run_ts").alias("first_run"), F.max("run_ts").alias("last_run"),
+        F.count("*").alias("failed_runs"), F.min_by("last", "run_ts").alias("first")).select(
+        "job", "first_run", "last_run", "failed_runs", "recovered_at", "first.fn", "first.error")
+
+
 def call_timings(records: DataFrame) -> DataFrame:
     """Per (job, fn): starts, successful and failed ends, total and max seconds."""
     calls = with_call_fields(records).where(F.col("fn").isNotNull())

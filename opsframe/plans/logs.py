@@ -59,6 +59,11 @@ def call_timings(spark: SparkSession, root: str) -> DataFrame:
     return O.call_timings(_records(spark, root))
 
 
+def job_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's outages, from the first failed run to recovery, with the error that began them."""
+    return O.outages(_records(spark, root))
+
+
 def job_failure_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Runs, failed runs and failure rate per job and day of the run."""
     return O.failure_rate_daily(O.run_outcomes(_records(spark, root)))

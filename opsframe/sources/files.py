@@ -33,13 +33,13 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as header CSV at ``path``.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", folders: list[str] | None = None) -> None:
+    """Write ``df`` as header CSV at ``path``, with a folder for each value of the columns ``folders``.
 
     An existing folder is an error unless the caller asks to replace it with
     ``mode="overwrite"``; nothing here removes output on its own.
     """
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).partitionBy(*folders or []).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
