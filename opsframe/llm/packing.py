@@ -22,8 +22,10 @@ from tokenizers import Tokenizer
 from opsframe.llm.text import BLANK_AFTER_WORD, SPACES, slices
 from opsframe.session import job_output_dir
 
-# Words whose tokens a worker remembers; beyond that it starts anew.
+# Words whose tokens a worker remembers. The first ones seen stay, among which are the frequent ones.
 MAX_WORDS = 1 << 20
+# Words tokenized in one call.
+TOGETHER = 256
 
 
 class WordTokens(dict):
@@ -36,20 +38,38 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         # The names of special tokens are ordinary text in a document.
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write a blank as this letter, so a token that begins with it begins a word.
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.passing: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        tokens = self[word] = self.first(" " + word)
-        return tokens
-
-    def first(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        words = BLANK_AFTER_WORD.split(text) if SPACES.search(text) else text.split(" ")
-        return self.first(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+        return self.passing[word]
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: set[str]) -> None:
+        """Tokenize words; those beyond the memory's size are remembered until the next call."""
+        # White space at the edges of a word could merge with the blank before the next one.
+        plain = [w for w in words if w and w == w.strip() and " " not in w]
+        found = {w: self.ids(" " + w).tobytes() for w in words.difference(plain)}
+        for i in range(0, len(plain), TOGETHER):
+            part = plain[i:i + TOGETHER]
+            ids = self.ids(" " + " ".join(part))
+            edges = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)]
+            tokens = ids.tobytes()
+            found.update(zip(part, [tokens[a:b] for a, b in zip(edges, edges[1:])]))
+        if len(self) + len(found) <= MAX_WORDS:
+            self.update(found)
+        else:
+            self.passing = found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [BLANK_AFTER_WORD.split(t) if SPACES.search(t) else t.split(" ") for t in texts]
+        self.learn({w for words in split for w in words[1:] if w not in self})
+        return [self.ids(words[0]).tobytes() + b"".join(map(self.__getitem__, words[1:])) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -75,7 +95,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
         words = word_tokens(tokenizer_path)
         for whole in batches:
             for batch in slices(whole, 1):
-                tokens = [words.encode(text or "") + end for text in batch.column(1).to_pylist()]
+                tokens = [found + end for found in words.encode([t or "" for t in batch.column(1).to_pylist()])]
                 counts = np.array([len(t) // 4 for t in tokens], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(tokens, pa.binary()), pa.array(counts),

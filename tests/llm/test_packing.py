@@ -21,12 +21,20 @@ def reference():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_beyond_the_memory_are_tokenized_again(reference, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_WORDS", 3)
+    tokens = packing.WordTokens(PATH)
+    texts = ["a b c", "a b c d e f", "f e d c b a", "g a g"]
+    for part in (texts[:1], texts[1:], texts[::-1]):
+        assert [list(struct.unpack(f"<{len(r) // 4}I", r)) for r in tokens.encode(part)] == [reference(t) for t in part]
+
+
 def test_words_give_the_tokens_of_the_whole_text(reference):
     rng = random.Random(1)
     alphabet = " \n\t 'aAé漢1!.s"
     tokens = packing.word_tokens(PATH)
-    for text in ODD[1:] + ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(3000)]:
-        raw = tokens.encode(text)
+    texts = ODD[1:] + ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(3000)]
+    for text, raw in zip(texts, tokens.encode(texts)):
         assert list(struct.unpack(f"<{len(raw) // 4}I", raw)) == reference(text), text
 
 
