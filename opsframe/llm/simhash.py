@@ -210,10 +210,11 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     # Written once, since row numbers can change when the rows are computed again.
     path = job_output_dir(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     numbered = spark.read.parquet(path)
-    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    found = near_duplicates(numbered.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text",
+    doc = F.col("doc")
+    key = F.struct(doc[id_col].isNull().alias("unnamed"), doc[id_col].alias("id"), "row")
+    found = near_duplicates(numbered.select(key.alias("key"), doc[text_col].alias("text")), "key", "text",
                             shingle_words, max_distance)
-    kept = found.where(F.col("id.row") == F.col("component_id.row")).select(F.col("id.row").alias("_row"))
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    kept = found.where(F.col("id.row") == F.col("component_id.row")).select("id.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")

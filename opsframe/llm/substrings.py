@@ -124,25 +124,26 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     whole chunks inside it has ``min_words`` words, so passages of about twice
     that length are found nearly always.
 
-    A null text stays null. Rows with equal ids count as one document, and a
-    document without an id only loses what repeats within itself.
+    A null text stays null. Rows with equal ids count as one document, so a
+    passage that two of them share stays in both, and a document without an id
+    only loses what repeats within itself.
     """
-    copies = repeated_chunks(docs, id_col, text_col).withColumnRenamed("id", "_copies_of")
-    docs = docs.drop("removed_spans", "kept_in")
-    joined = docs.join(copies, docs[id_col] == copies["_copies_of"], "left").drop("_copies_of")
-    at, copied = docs.columns.index(text_col), len(docs.columns)
-    id_type = docs.schema[id_col].dataType
-    schema = T.StructType([*docs.schema.fields,
+    copies = repeated_chunks(docs, id_col, text_col)
+    columns = [c for c in docs.columns if c not in ("removed_spans", "kept_in")]
+    # Other columns travel in one struct, so that their names don't matter.
+    rows = docs.select(F.struct(*[c for c in columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
+    joined = rows.join(copies, F.col("row")[id_col] == copies["id"], "left").select("row", "text", "copies")
+    schema = T.StructType([*rows.schema.fields,
                            T.StructField("removed_spans", T.ArrayType(T.StructType([
                                T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
-                           T.StructField("kept_in", T.ArrayType(id_type))])
+                           T.StructField("kept_in", T.ArrayType(docs.schema[id_col].dataType))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, at):
-                texts = batch.column(at).cast(pa.binary()).to_pylist()
+            for batch in slices(whole, 1):
+                texts = batch.column(1).cast(pa.binary()).to_pylist()
                 spans, kept_in = [], []
-                for i, (text, copies) in enumerate(zip(texts, batch.column(copied))):
+                for i, (text, copies) in enumerate(zip(texts, batch.column(2))):
                     digests = copies.values.field(0).to_numpy() if copies.is_valid else np.zeros(0, np.int64)
                     cut, gone = repeated_spans(text or b"", digests, min_words)
                     spans.append([{"start": a, "end": b} for a, b in cut])
@@ -151,9 +152,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     kept_in.append(sorted({owner.as_py() for owner in owners}))
                     if cut:
                         texts[i] = _without(text, cut)
-                columns = [*batch.columns[:copied], pa.array(spans, SPANS),
-                           pa.array(kept_in, pa.list_(batch.column(copied).type.value_type.field("kept_in").type))]
-                columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(spans, SPANS),
+                     pa.array(kept_in, pa.list_(batch.column(2).type.value_type.field("kept_in").type))], schema.names)
 
-    return joined.mapInArrow(run, schema)
+    return joined.mapInArrow(run, schema).select(
+        *[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns],
+        "removed_spans", "kept_in")

@@ -79,6 +79,11 @@ def test_one_row_stays_of_each_group(spark):
     assert [r.text for r in kept if r.doc_id is None] == ["one two three four"]
 
 
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", 10, "x"), (2, "a b c", 20, "y")], "doc_id long, text string, _row int, row string")
+    assert [tuple(r) for r in simhash.first_of_each_group(docs).collect()] == [(1, "a b c", 10, "x")]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0

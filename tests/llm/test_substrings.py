@@ -62,3 +62,18 @@ def test_passages_of_over_fifty_words_stay_in_one_document(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert substrings.remove_repeated_passages(docs).count() == 0
+
+
+def test_columns_may_have_any_name_and_rows_may_repeat(spark):
+    import random
+    rng = random.Random(5)
+    passage = " ".join(f"p{rng.randrange(10**6)}" for _ in range(120))
+    names = ["copies", "text", "_copies_of", "doc_id", "row", "kept_in", "id"]
+    rows = [("a", passage, 1, 7, "r", "old", 0), ("b", passage + " end", 2, 8, "s", "old", 1)]
+    found = substrings.remove_repeated_passages(spark.createDataFrame([*rows, rows[0]], names))
+    assert found.columns == ["copies", "text", "_copies_of", "doc_id", "row", "id", "removed_spans", "kept_in"]
+    got = sorted(found.collect(), key=lambda r: r.doc_id)
+    assert [(r.copies, r._copies_of, r.doc_id, r.row, r.id) for r in got] == [
+        ("a", 1, 7, "r", 0), ("a", 1, 7, "r", 0), ("b", 2, 8, "s", 1)]
+    # Rows of one id are one document, which keeps its passage.
+    assert got[0].text == got[1].text == passage and len(got[2].text) < 0.2 * len(passage) and got[2].kept_in == [7]
