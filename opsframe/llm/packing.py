@@ -11,6 +11,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ class WordTokens(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [BLANK_AFTER_WORD.split(t) if SPACES.search(t) else t.split(" ") for t in texts]
-        self.learn({w for words in split for w in words[1:] if w not in self})
+        self.learn(set(filterfalse(self.__contains__, chain.from_iterable(words[1:] for words in split))))
         return [self.ids(words[0]).tobytes() + b"".join(map(self.__getitem__, words[1:])) for words in split]
 
 

@@ -34,6 +34,9 @@ def test_words_give_the_tokens_of_the_whole_text(reference):
     alphabet = " \n\t 'aAé漢1!.s"
     tokens = packing.word_tokens(PATH)
     texts = ODD[1:] + ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(3000)]
+    # Every character that is tokenized in pieces, next to letters, digits, marks and line breaks.
+    texts += [f"a {c}b{c}1{c}.{c}\n{c}c{c}{c} x" for c in map(chr, range(0x250))]
+    texts += ["x we'll 'tis it's\n's a.\nThe 1.5,b\n\nc d--e\tf g!\n h"]
     for text, raw in zip(texts, tokens.encode(texts)):
         assert list(struct.unpack(f"<{len(raw) // 4}I", raw)) == reference(text), text
 
