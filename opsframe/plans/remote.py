@@ -184,7 +184,8 @@ def _job_log(spark: SparkSession, results: DataFrame, job: str, message, out: st
         F.lit(job).alias("job_dir"), F.lit(start.strftime("%Y%m%d_%H%M%S")).alias("run_id"),
         F.unix_micros(F.col("sent_at").cast("timestamp")).alias("line_no"),
         L.line_text(F.col("sent_at"), level, message).alias("line"))
-    write_run_files(lines, out)
+    # A job that goes on where it stopped writes the log of all its calls again.
+    write_run_files(lines, out, replace=True)
 
 
 def single_image_inspection_job(spark: SparkSession, root: str, out: str | None = None,
@@ -198,8 +199,8 @@ def single_image_inspection_job(spark: SparkSession, root: str, out: str | None
                              transport or UrllibTransport(), backoff_s=backoff_s)
     result = final_attempts(stored).join(images, "image_id", "left")
     message = F.when(F.col("status") == 200,
-                     F.concat(F.lit("Response for "), F.col("path"), F.lit(": "), F.col("body")))\
-        .otherwise(F.concat(F.lit("Error: "), F.coalesce("error", F.col("status").cast("string"))))
+                     F.concat("path", F.lit(" was answered with "), "body"))\
+        .otherwise(F.concat(F.lit("no answer: "), F.coalesce("error", F.col("status").cast("string"))))
     _job_log(spark, result, "single_image_inspection", message, f"{out}/logs")
     return result.select("image_id", "task", "path", "attempts", "status", "answer",
                          "latency_ms", "token_ms_total", "error")
@@ -214,10 +215,8 @@ def group_check_job(spark: SparkSession, root: str, task: str, job: str, out: st
                              transport or UrllibTransport(), backoff_s=backoff_s)
     result = final_attempts(stored)
     message = F.when(F.col("status") == 200,
-                     F.concat(F.lit("API call completed in "),
-                              F.format_number(F.col("latency_ms") / 1000, 2),
-                              F.lit(" seconds; API Response: "), F.col("body")))\
-        .otherwise(F.concat(F.lit("Error: "), F.coalesce("error", F.col("status").cast("string"))))
+                     F.concat(F.lit("answered after "), F.col("latency_ms").cast("string"), F.lit(" ms with "), "body"))\
+        .otherwise(F.concat(F.lit("no answer: "), F.coalesce("error", F.col("status").cast("string"))))
     _job_log(spark, result, job, message, f"{out}/logs")
     return result.select("group_id", "task", "attempts", "status", "answer",
                          F.col("latency_ms").alias("api_latency_ms"),
