@@ -139,6 +139,35 @@ def apply_requests(table: DataFrame, requests: DataFrame, high_water_mark: int,
     return surviving(settle(table, valid, inserted_rows(valid, high_water_mark)))
 
 
+def born_before_requests(table: DataFrame) -> DataFrame:
+    """Rows with the two numbers that :func:`merge_requests` keeps, for a table no request has changed yet."""
+    never = F.lit(_BEFORE_ANY_REQUEST)
+    return table.select(*TABLE_COLUMNS, never.alias("born_seq"), never.alias("set_seq"))
+
+
+def merge_requests(rows: DataFrame, valid: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Stored rows after updates and deletes that may arrive long after later ones.
+
+    Each row keeps ``born_seq``, the request that made it, and ``set_seq``, the
+    one that last set its fields. An update counts if it is later than both, a
+    delete if it is later than the first. Ids are never used again, so a deleted
+    row needs no trace. Inserts must arrive in order, as they number the rows.
+    """
+    state, none = F.struct(*FIELDS).alias("state"), F.lit(None).cast("bigint")
+    is_put = F.col("method") == "PUT"
+    events = (rows.select("id", "born_seq", "set_seq", none.alias("del_seq"), state)
+              .unionByName(inserts.select("id", F.col("seq").alias("born_seq"), F.col("seq").alias("set_seq"),
+                                          none.alias("del_seq"), state))
+              .unionByName(valid.where(F.col("method").isin("PUT", "DELETE")).select(
+                  "id", none.alias("born_seq"), F.when(is_put, F.col("seq")).alias("set_seq"),
+                  F.when(~is_put, F.col("seq")).alias("del_seq"), state)))
+    merged = events.groupBy("id").agg(
+        F.max("born_seq").alias("born_seq"), F.max_by("state", "set_seq").alias("state"),
+        F.max("del_seq").alias("del_seq"), F.max("set_seq").alias("set_seq"))
+    standing = merged.where("born_seq is not null and (del_seq is null or del_seq < born_seq)")
+    return standing.select("id", "state.*", "born_seq", "set_seq")
+
+
 def surviving(settled: DataFrame) -> DataFrame:
     """The rows that are left, with their final fields."""
     return settled.where("survives").select("id", *[F.col(f"after.{c}").alias(c) for c in FIELDS])

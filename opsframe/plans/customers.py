@@ -147,6 +147,30 @@ def apply_request_batch(table: SnapshotTable, requests: DataFrame,
     return table.commit(C.surviving(settled), meta=new_meta, sort_by=["id"], **scope)
 
 
+def merge_request_batch(table: PartedTable, requests: DataFrame, quarantine_path: str, batch_id: int) -> int:
+    """Apply a batch whose updates and deletes may belong before requests that were applied earlier.
+
+    The table must come from :func:`~opsframe.operators.customers.born_before_requests`.
+    Inserts arrive in order; those up to the last applied one are repeats and
+    are passed over, and repeated updates and deletes change nothing. Invalid
+    requests are written apart, for :func:`requests_apart`.
+    """
+    meta, attempt = table.meta(), f"attempt-{uuid.uuid4().hex[:12]}"
+    is_post = F.col("method").eqNullSafe("POST")
+    if meta.get("last_post_seq") is not None:
+        requests = requests.where(~is_post | (F.col("seq") > meta["last_post_seq"]))
+    checked = C.checked_requests(requests).checkpoint()
+    write_parquet(checked.where(~F.col("valid")).drop("valid"), f"{quarantine_path}/attempt={attempt}")
+    posts = checked.where(is_post).agg(F.count_if("valid").alias("valid"), F.max("seq").alias("last")).first()
+    hwm, valid = meta["high_water_mark"], C.valid_requests(requests, checked)
+    new_hwm = hwm + posts["valid"]
+    named = valid.where(F.col("method").isin("PUT", "DELETE")).select("id")
+    rows, scope = table.around(named.union(table.spark.range(hwm + 1, new_hwm + 1)))
+    return table.commit(C.merge_requests(rows, valid, C.inserted_rows(valid, hwm)), sort_by=["id"], meta={
+        "high_water_mark": new_hwm, "last_post_seq": posts["last"] or meta.get("last_post_seq"),
+        "last_batch_id": batch_id, "attempt": attempt}, **scope)
+
+
 def requests_apart(table: SnapshotTable, path: str) -> DataFrame:
     """Requests that published batches set apart under ``path``.
 

@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.plans.customers import apply_request_batch, create_table
+from opsframe.operators import customers as C
+from opsframe.plans.customers import apply_request_batch, create_table, merge_request_batch
 from opsframe.session import job_output_dir
 from opsframe.sources.parts import PartedTable
 from opsframe.sources.snapshots import SnapshotTable
 from opsframe.sources.tables import read_table, stream_table
 from opsframe.streaming import logs as S
 from opsframe.streaming.sinks import upsert_sink
+from opsframe.streaming.stuck import StuckCalls
 
 
 def run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:
@@ -96,3 +98,33 @@ def customer_request_stream(spark: SparkSession, root: str, out: str | None = No
     run_to_end(requests, apply, f"{out}/checkpoint", output_mode="append")
     return table.read().select("id", "name", "country_of_birth", "country_of_residence",
                                "segment")
+
+
+def keep_customers_current(customers: DataFrame, requests: DataFrame, out: str,
+                           part_ids: int = 1_000_000) -> DataFrame:
+    """Apply a stream of requests, of which updates and deletes may arrive long after later ones.
+
+    ``customers`` is the table before any request. Called again with the same
+    ``out``, it goes on after the last published batch. Invalid requests are in
+    ``<out>/quarantine``.
+    """
+    table = PartedTable(customers.sparkSession, f"{out}/table", width=part_ids)
+    if not table.exists():
+        table.commit(C.born_before_requests(customers), meta={"high_water_mark": C.high_water_mark(customers)})
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.meta().get("last_batch_id", -1):
+            merge_request_batch(table, batch, f"{out}/quarantine", batch_id)
+
+    run_to_end(requests, apply, f"{out}/checkpoint", output_mode="append")
+    return table.read().select(*C.TABLE_COLUMNS)
+
+
+def stream_stuck_calls(spark: SparkSession, root: str, out: str | None = None,
+                       max_files_per_trigger: int | None = None, max_run_age: str | None = None) -> DataFrame:
+    """Calls that started but never ended in runs gone silent, reported while log records stream in."""
+    out = out or job_output_dir(spark, "stream_stuck_calls")
+    reports = StuckCalls(spark, out)
+    records = stream_table(spark, root, "log_records", max_files_per_trigger)
+    run_to_end(S.open_calls(records, max_run_age), reports.update, f"{out}/checkpoint")
+    return reports.read()

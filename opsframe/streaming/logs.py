@@ -53,6 +53,17 @@ def call_timings(records: DataFrame, max_run_age: str | None = None) -> DataFram
                  F.max("seconds").cast(L.SECONDS_TYPE).alias("max_seconds")))
 
 
+def open_calls(records: DataFrame, max_run_age: str | None = None) -> DataFrame:
+    """Per run and function, calls started less calls ended, and the time of the latest record.
+
+    Records that are no call count under an empty function name, as they show that the run is alive.
+    """
+    r = O.with_call_fields(_distinct(records.select(*O.RECORD_KEY, "ts", "message"), max_run_age))
+    step = F.when(F.col("call") == "start", 1).when(F.col("fn").isNotNull(), -1).otherwise(0)
+    return (r.groupBy(*O.RUN, F.coalesce("fn", F.lit("")).alias("fn"))
+            .agg(F.sum(step).alias("open_calls"), F.max("ts").alias("last_ts")))
+
+
 def error_counts(records: DataFrame, window: str = "10 minutes",
                  max_run_age: str | None = None) -> DataFrame:
     """ERROR and CRITICAL records per job in tumbling event-time windows."""

@@ -13,7 +13,8 @@ from opsframe.plans import streams as S
 
 
 @pytest.mark.parametrize("name", ["stream_run_outcomes", "stream_call_timings",
-                                  "stream_error_counts", "customer_request_stream"])
+                                  "stream_error_counts", "stream_stuck_calls",
+                                  "customer_request_stream"])
 def test_single_batch_matches_expected_sql(spark, data_dir, name, out_dir):
     root = f"{data_dir}/odd"
     assert_matches(getattr(S, name)(spark, root, out=out_dir), root, expected_sql(name))
@@ -38,7 +39,7 @@ def _copy_small_tables(src_root, dest_root, names):
 
 
 @pytest.mark.parametrize("name", ["stream_run_outcomes", "stream_call_timings",
-                                  "stream_error_counts"])
+                                  "stream_error_counts", "stream_stuck_calls"])
 def test_log_streams_resume_after_stop(spark, data_dir, tmp_path, name):
     src = f"{data_dir}/sf0.01"
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
