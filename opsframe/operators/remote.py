@@ -129,12 +129,13 @@ RETRYABLE = {429, 500, 502, 503, 504}
 
 
 def call_model(requests: DataFrame, endpoints: list[ModelEndpoint], transport,
-               partitions: int = 8, max_attempts: int = 3, backoff_s: float = 1.0) -> DataFrame:
+               partitions: int = 8, max_attempts: int = 3, backoff_s: float = 1.0,
+               retryable: Container[int] = frozenset(RETRYABLE)) -> DataFrame:
     """POST each ``request`` (keyed by ``request_key``); one row per attempt.
 
     Partition ``i`` calls through endpoint ``i mod len(endpoints)`` with that
-    account's token. Timeouts, 429 and 5xx replies are retried with
-    exponential backoff up to ``max_attempts``.
+    account's token. Timeouts and ``retryable`` statuses (429 and some 5xx) are
+    retried with exponential backoff up to ``max_attempts``.
     """
     if not endpoints:
         raise ValueError("no model endpoint given")
@@ -160,7 +161,7 @@ def call_model(requests: DataFrame, endpoints: list[ModelEndpoint], transport,
                         token_ms, reply = 0, Reply(None, None, f"auth: {err}", 0)
                     rows.append((key, attempt, ep.account_id, sent, token_ms, reply.latency_ms,
                                  reply.status, reply.body, reply.error))
-                    if reply.status is not None and reply.status not in RETRYABLE:
+                    if reply.status is not None and reply.status not in retryable:
                         break
                     if attempt < max_attempts and backoff_s > 0:
                         time.sleep(backoff_s * 2 ** (attempt - 1))

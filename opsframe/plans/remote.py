@@ -24,6 +24,7 @@ from opsframe.sources import rest
 from opsframe.sources.files import write_parquet
 from opsframe.sources.http import UrllibTransport
 from opsframe.sources.logfiles import write_run_files
+from opsframe.sources.parts import PartedTable
 from opsframe.sources.tables import read_table
 
 MODEL_SERVICE = "vision-gateway"
@@ -233,3 +234,43 @@ def cable_check_job(spark: SparkSession, root: str, out: str | None = None, tran
                     backoff_s: float = 1.0) -> DataFrame:
     """Whole job: each capture group with the cabling prompts, answer and timings."""
     return group_check_job(spark, root, "cables", "cable_check", out, transport, backoff_s)
+
+
+def requests_by_image(spark: SparkSession, root: str) -> DataFrame:
+    """All requests, each with the first image it shows as its ``image_id``."""
+    images, prompts = read_table(spark, root, "images"), read_table(spark, root, "inspection_tasks")
+    first = I.assign_prompts(images, prompts, ["image_id", "group_id", "pos", "task"]).groupBy("group_id", "task").agg(
+        F.min(F.struct("pos", "image_id")).alias("first"))
+    return all_requests(spark, root).join(first, ["group_id", "task"]).select(
+        "request_key", F.coalesce("image_id", "first.image_id").alias("image_id"), "group_id", "task", "request")
+
+
+def answer_in_batches(requests: DataFrame, out: str, endpoints: list[ModelEndpoint], transport, batches: int = 16,
+                      partitions: int = 8, max_attempts: int = 3, backoff_s: float = 1.0,
+                      stop_after: int | None = None) -> DataFrame:
+    """Send each request until its first answer with status 200; the last attempt of every request sent so far.
+
+    Requests are built once and dealt into ``batches``. The attempts of a batch are
+    published together when it is through, and a job that runs again with the same
+    ``out`` goes on with the next one, so a stop repeats the calls of one batch at
+    most. ``stop_after`` ends the job after that many batches, for example when its
+    time slot is over. ``partitions`` calls are open at a time.
+    """
+    spark = requests.sparkSession
+    queue = PartedTable(spark, f"{out}/requests", key="batch", width=1)
+    answers = PartedTable(spark, f"{out}/attempts", key="batch", width=1)
+    if not queue.exists():
+        batch = F.pmod(F.xxhash64("request_key"), F.lit(batches))
+        queue.commit(requests.withColumn("batch", batch), sort_by=["request_key"])
+    left = [b for b in sorted(queue.parts()) if b > answers.meta().get("last_batch", -1)]
+    for number in left[:stop_after]:
+        attempts = call_model(queue.read([number]), endpoints, transport, partitions, max_attempts, backoff_s,
+                              retryable=set(range(100, 600)) - {200})
+        answers.commit(attempts.withColumn("batch", F.lit(number).cast("bigint")), {"last_batch": number},
+                       sort_by=["request_key"], parts=[number])
+    sent = queue.read().select("request_key", "image_id", "group_id", "task")
+    if not answers.exists():
+        return sent.limit(0).selectExpr("image_id", "group_id", "task", "0L attempts", "0 status", "'' body")
+    last = answers.read().groupBy("request_key").agg(
+        F.max("attempt").cast("bigint").alias("attempts"), F.max_by(F.struct("status", "body"), "attempt").alias("last"))
+    return sent.join(last, "request_key").select("image_id", "group_id", "task", "attempts", "last.*")
