@@ -9,6 +9,7 @@ import pytest
 from opsframe.operators.remote import ClientCredentials, ModelEndpoint
 from opsframe.plans.remote import answer_in_batches
 from opsframe.sources.http import Reply
+from opsframe.sources.parts import PartedTable
 
 ENDPOINT = ModelEndpoint(7, "https://model.example.test/v1",
                          ClientCredentials("https://model.example.test/token", "id", "secret"))
@@ -48,9 +49,8 @@ def test_a_stop_repeats_one_batch_at_most(spark, tmp_path):
     assert found == {i: (i // 3, 3, None, None) if i % 10 == 0 else
                      (i // 3, 3, 404, f"answer {i}") if i % 10 == 1 else (i // 3, 1, 200, f"answer {i}") for i in range(60)}
     sent = Counter(open(calls).read().split())
-    batch = {r.request_key: r.batch for r in spark.read.parquet(*(
-        str(p) for p in (tmp_path / "out" / "requests").iterdir() if p.name.startswith("rows-"))).selectExpr(
-        "request_key", "pmod(xxhash64(request_key), 6) batch").collect()}
+    queue = PartedTable(spark, f"{out}/requests", key="batch", width=1).read()
+    batch = {r.request_key: r.batch for r in queue.collect()}
     repeated = {batch[f"k{i}"] for i in range(60) if sent[f"r{i}"] > found[i][1]}
     assert repeated == {batch[f"k{lost}"]}
     before = os.path.getsize(calls)
