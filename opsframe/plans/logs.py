@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from opsframe.functions import logs as L
 from opsframe.operators import logs as O
 from opsframe.operators.rotation import assign_segments, segment_summary
-from opsframe.operators.sketches import frequent_items
 from opsframe.session import job_output_dir
 from opsframe.sources import logfiles as LF
 from opsframe.sources.files import write_parquet
@@ -233,17 +232,15 @@ def call_duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
                                  for c in ("p50", "p90", "p99")])
 
 
-def error_message_heavy_hitters(spark: SparkSession, root: str, k: int = 2000,
+def error_message_heavy_hitters(spark: SparkSession, root: str, tracked: int = 10_000,
                                 report_share: float = 0.0075) -> DataFrame:
-    """Most frequent ERROR and CRITICAL messages, from a mergeable summary.
+    """Most frequent ERROR and CRITICAL messages, from a summary of at most ``tracked`` messages.
 
-    With ``k`` counters each estimate is at most n/(k+1) below the true
-    count, so every message above ``report_share`` plus that error is found.
+    A count is off by 3.5 / ``tracked`` of all errors at most, so every message above
+    ``report_share`` plus that is found.
     """
-    errors = O.distinct_records(_records(spark, root).where(F.col("level").isin(*L.ERROR_LEVELS)),
-                                ["message"]).select("message").persist()
-    n = errors.count()
-    hits = frequent_items(errors, "message", k)
-    out = hits.where(F.col("est") >= F.lit(report_share * n)).select(
-        "message", F.col("est").cast("bigint").alias("est_count"))
-    return out
+    errors = O.distinct_records(_records(spark, root).where(F.col("level").isin(*L.ERROR_LEVELS)), ["message"])
+    top = F.expr(f"approx_top_k(message, {int(1 / report_share) + 1}, {tracked})")
+    found = errors.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(report_share) * F.col("n")).select(
+        F.col("item").alias("message"), F.col("count").alias("est_count"))
