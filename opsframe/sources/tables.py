@@ -22,18 +22,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
     into ``<root>`` (file table) or ``<root>/<name>.parquet/`` (folder table)
     become new micro-batches.
     """
-    import os
-    from urllib.parse import urlsplit
-
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parts = urlsplit(path)
-    local = parts.scheme in ("", "file")
-    if not local or os.path.isdir(parts.path if parts.scheme else path):
-        # Remote stores hold tables as folders; local ones are checked.
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(target).isDirectory():
         return reader.parquet(path)
     # A single-file table: watch its folder, restricted to its file name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
