@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from opsframe.plans import logs as G
 from opsframe.sources.logfiles import scan_log_files
-from opsframe.sources.textfiles import read_text_files, write_text_files
+from opsframe.sources.textfiles import LIST, PACKS, read_text_files, write_text_files
 
 
 def folder(path):
@@ -85,3 +85,23 @@ def test_files_written_across_batches(spark, out_dir):
     want = {f: "".join(f"{line}\n" for g, _, line in lines if g == f and line) for f, _, _ in lines}
     found = {r.path: bytes(r.content) for r in read_text_files(spark, out_dir).collect()}
     assert {k: (gzip.decompress(v) if k.endswith(".gz") else v).decode() for k, v in found.items()} == want
+
+
+def test_small_segments_share_files(spark, tiny, out_dir):
+    segments = G.log_rotation_segments(spark, tiny, out=f"{out_dir}/a").count()
+    G.log_rotation_segments(spark, tiny, out=f"{out_dir}/b", max_bytes=1)
+    a, b = folder(f"{out_dir}/a"), folder(f"{out_dir}/b")
+    # Twice as many segments need no more files.
+    assert read_text_files(spark, f"{out_dir}/a").count() == segments < read_text_files(spark, f"{out_dir}/b").count() / 2
+    assert len(b) <= 4 * PACKS and len(a) <= 4 * PACKS
+    unpacked = b"".join(gzip.decompress(v) for k, v in a.items() if k.startswith("closed/") and k.endswith(".txt.gz"))
+    assert unpacked.count(b"\n") > 0
+
+
+def test_packs_give_back_their_files(spark, out_dir):
+    lines = [(f"p/{i % 2}", f"f {i % 5}\n" + ".gz" * (i % 2), i, "é" * i) for i in range(50)] + [("p/0", "empty", 0, None)]
+    write_text_files(spark.createDataFrame(lines, "pack string, file string, n int, line string"), out_dir, ["n"])
+    assert set(folder(out_dir)) == {"p/0", "p/0" + LIST, "p/1", "p/1" + LIST}
+    want = {f: "".join(f"{line}\n" for _, g, _, line in lines if g == f and line is not None) for _, f, _, _ in lines}
+    found = {r.path: bytes(r.content) for r in read_text_files(spark, out_dir).collect()}
+    assert {k: (gzip.decompress(v) if k.endswith(".gz") else v).decode() for k, v in found.items()} == want
