@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from opsframe.sources.textfiles import write_text_files
+from opsframe.sources.textfiles import pack_number, read_text_files, write_text_files
 
 PATH_PATTERN = r"^logs/([^/]+)/\1_([0-9]{8}_[0-9]{6})\.log(\.1\.gz|\.gz)?\z"
 # Layout written by write_run_files: .../job_dir=<dir>/run_id=<stamp>/part-*.txt[.gz]
@@ -203,10 +203,28 @@ def text_records(texts: DataFrame, layout: LineLayout = LineLayout()) -> DataFra
                     F.when(is_record, F.regexp_extract("col", pattern, 3)).otherwise(F.col("col")).alias("message")))
 
 
+def write_run_texts(lines: DataFrame, path: str) -> None:
+    """File lines ``(job, run_ts, line_no, line)`` as one text per run, for :func:`read_run_texts`.
+
+    Texts lie in packs, as there can be millions of short ones.
+    """
+    def part(name: str) -> Column:
+        return F.concat(F.lit(name), F.coalesce(F.concat(F.lit("="), F.url_encode(F.col(name).cast("string"))), F.lit("")))
+
+    file = F.concat(part("job"), F.lit("/"), part("run_ts"))
+    pack = F.concat(F.lit("runs/"), pack_number("job", "run_ts"), F.lit(".txt"))
+    write_text_files(lines.select(pack.alias("pack"), file.alias("file"), "line_no", "line"), path, ["line_no"])
+
+
 def read_run_texts(spark: SparkSession, path: str, layout: LineLayout = LineLayout()) -> DataFrame:
-    """Records of the log files under ``<path>/job=<job>/run_ts=<time>/``, one file per run."""
-    files = (spark.read.schema("text string, job string, run_ts timestamp_ntz")
-             .text(path, wholetext=True))
+    """Records of the logs that :func:`write_run_texts` wrote, with their ``job`` and ``run_ts``."""
+    def value(name: str) -> Column:
+        pattern = rf"(?:^|/){name}=([^/]*)"
+        return F.when(F.col("path").rlike(pattern), F.url_decode(F.regexp_extract("path", pattern, 1)))
+
+    files = read_text_files(spark, path).select(
+        F.col("content").cast("string").alias("text"), value("job").alias("job"),
+        value("run_ts").cast("timestamp_ntz").alias("run_ts"))
     return text_records(files, layout)
 
 
