@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from opsframe.sources.snapshots import SnapshotTable
 
 _PART = "_part"
+# A file of a part holds the rows of this many consecutive keys, so that several tasks write a large part.
+FILE_KEYS = 100_000
 
 
 class PartedTable(SnapshotTable):
@@ -65,7 +67,8 @@ class PartedTable(SnapshotTable):
         """Publish a version in which ``df`` replaces all rows, or those of ``parts``."""
         folder = f"rows-{uuid.uuid4().hex[:12]}"
         schema = json.loads(df.schema.json())
-        dealt = df.withColumn(_PART, self.part_of(self.key)).repartition(_PART).sortWithinPartitions(
+        file = F.floor(F.pmod(F.col(self.key), F.lit(self.width)) / FILE_KEYS)
+        dealt = df.withColumn(_PART, self.part_of(self.key)).repartition(_PART, file).sortWithinPartitions(
             _PART, *(sort_by or [self.key]))
         dealt.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         kept = {} if parts is None else {p: f for p, f in self.parts().items() if p not in parts}

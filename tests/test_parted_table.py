@@ -54,6 +54,31 @@ def test_parts_can_empty_and_return(spark, out_dir):
     assert [r.id for r in table.read().collect()] == [15]
 
 
+def test_several_tasks_write_a_large_part(spark, out_dir):
+    table = PartedTable(spark, out_dir, width=1_000_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.commit(spark.range(0, 2_000_000, 1000))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(table.parts()) == [0, 1] and len(files(out_dir)) > 4
+    assert table.read([1]).count() == 1000
+
+
+def test_only_named_rows_are_settled(spark, out_dir, monkeypatch):
+    rows = spark.range(1, 101).select("id", *[F.lit("x").alias(c) for c in C.FIELDS])
+    table, settle, seen = PartedTable(spark, out_dir), C.settle, []
+    P.create_table(table, rows)
+    monkeypatch.setattr(C, "settle", lambda stored, *rest: seen.append(stored.count()) or settle(stored, *rest))
+    log = [(1, "PUT", 5, "y"), (2, "DELETE", 6, None), (3, "POST", None, "z"), (4, "PUT", 999, "y"), (5, "PATCH", 7, "y")]
+    requests = spark.createDataFrame([(*r, r[3], r[3], r[3]) for r in log], ["seq", "method", "id", *C.FIELDS])
+    P.apply_request_batch(table, requests)
+    P.apply_request_batch(table, requests.selectExpr("seq + 5 as seq", "'PATCH' as method", "id", *C.FIELDS))
+    assert seen == [2, 0] and table.meta()["rejected"] == 5
+    want = {i: "x" for i in range(1, 101) if i != 6} | {5: "y", 101: "z"}
+    assert {r.id: r.name for r in table.read().collect()} == want
+
+
 def slow_batches(root):
     customers = pd.read_parquet(f"{root}/customers.parquet").astype(object)
     customers = customers.where(customers.notna(), None)
