@@ -22,6 +22,8 @@ def test_compressed_sequence(top):
         asked = np.concatenate([values, rng.integers(0, top + 2, 200), values + 1, [0]])
         place = {int(v): i for i, v in enumerate(values)}
         assert sequence.find(asked).tolist() == [place.get(int(v), -1) for v in asked]
+        assert [int(sequence.find(asked[i:i + 1])[0]) for i in range(0, len(asked), 50)] == [
+            place.get(int(v), -1) for v in asked[::50]]
         assert sequence.values(np.arange(len(values))).tolist() == values.tolist()
 
 
@@ -72,6 +74,25 @@ def test_context_of_two_words(spark):
     assert found[401] > found[400] + 0.1
 
 
+def test_requests_for_counts_are_small():
+    """A triple is asked for in less than four bytes, and every pair and triple is counted."""
+    rng = np.random.default_rng(1)
+    texts = [" ".join(map(str, rng.zipf(1.3, 300) % 10**6)).encode() for _ in range(1000)]
+    words, parts = lm.Block.of_texts(texts, np.ones(len(texts), bool))
+    block = lm.Block(*lm.unpack(lm.pack(*parts)))
+    count = np.bincount(block.tokens)
+    numbers = np.empty(len(words), np.int64)
+    numbers[np.argsort(-count)] = np.arange(1, len(words) + 1)
+    triples = lm.Triples(block, numbers, numbers[count > len(block.tokens) * lm.FREQUENT], 8)
+    requests = [request for _, request in triples.requests()]
+    assert sum(map(len, requests)) < 4 * len(triples.triples)
+    pair, triple = triples.counted([lm.triple_answers([request])[0] for request in requests])
+    tokens = block.tokens.tolist()
+    pairs = Counter(zip(block.before.tolist(), tokens))
+    assert pair.tolist() == [pairs[p] for p in zip(block.before.tolist(), tokens)]
+    assert sum(1 / triple) == pytest.approx((triples.triples % triples.span != lm.ANY).sum())
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, "c")], "doc_id long, text string")
     assert [r.n_known for r in lm.score(docs, F.lit(True)).collect()] == [0, 0]
