@@ -27,8 +27,9 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 
 READ_BYTES = 1 << 20
 WRITE_BYTES = 1 << 16
-# The list of a pack's files has the pack's name and this ending.
-LIST = ".files.gz"
+# The list of a pack's files has the pack's name and this ending. It is compressed, but does
+# not end in ".gz", as those who unpack the gzip files of a folder want the texts alone.
+LIST = ".files"
 # Their number is fixed, so that a job that runs again makes packs of the same names.
 PACKS = 128
 
